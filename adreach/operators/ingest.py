@@ -9,12 +9,12 @@ deterministically by the payload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreach.functions.parsing import date_prefix, first_body, let
 from adreach.functions.text import WORD_CHAR, strip_ws
-from adreach.operators.scoring import side_ranks
+from adreach.operators.ordering import positions, running_total
 
 NON_WORD = r"[^\p{L}\p{N}_]"
 
@@ -63,17 +63,16 @@ def union_ad_batches(log: DataFrame, page_ads: DataFrame) -> DataFrame:
 def parse_search_terms(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
     """Terms of a term file in file order: stripped lines, skipping blanks and ``#`` comments.
 
-    ``pos`` is the 0-based rank of the line among kept lines, computed with the
-    distributed rank (no single-task window). Raises ``ValueError`` when no term is left.
+    ``pos`` is the 0-based rank of the line among kept lines, numbered by range
+    partitions (no single-task window). Raises ``ValueError`` when no term is left.
     """
     kept = lines.select(F.col(line_no).alias("line_no"), strip_ws(F.col(line)).alias("term")).filter(
         (F.col("term") != "") & ~F.col("term").startswith("#")
     )
     if kept.isEmpty():
         raise ValueError("the term file holds no term")
-    counts = kept.select(F.lit(0).alias("side"), F.col("line_no").cast("double").alias("value"), F.lit(1).alias("n"))
-    ranks = side_ranks(counts).select(F.col("value").cast("long").alias("line_no"), (F.col("rank") - 1).cast("long").alias("pos"))
-    return kept.join(ranks, "line_no").select("pos", "term", "line_no")
+    numbered = positions(kept, [F.col("line_no")], "pos")
+    return numbered.select((F.col("pos") - 1).alias("pos"), "term", "line_no")
 
 
 def new_ads_per_term(log: DataFrame, terms: DataFrame) -> DataFrame:
@@ -90,8 +89,7 @@ def new_ads_per_term(log: DataFrame, terms: DataFrame) -> DataFrame:
 
 def running_new_ads(per_term: DataFrame) -> DataFrame:
     """Running total of ``new_ads`` in ``term_pos`` order (one row per term of the term file)."""
-    upto = Window.orderBy("term_pos").rowsBetween(Window.unboundedPreceding, 0)
-    return per_term.withColumn("total_new", F.sum("new_ads").over(upto).cast("long"))
+    return running_total(per_term, [F.col("term_pos")], "new_ads", "total_new").withColumn("total_new", F.col("total_new").cast("long"))
 
 
 def log_terms(search_terms: DataFrame) -> DataFrame:
