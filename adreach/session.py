@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "adreach"
 
 
-def build_session(master: str | None = None, app_name: str = "adreach", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "adreach", shuffle_partitions: int | None = None, driver_memory: str = "16g"
+) -> SparkSession:
     """Create (or reuse) a SparkSession with the settings the jobs assume.
 
     Adaptive execution stays on so shuffle partitions coalesce and skewed joins
@@ -21,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "adreach", shuffle_
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
