@@ -35,7 +35,7 @@ class SvdModel:
         scores = IndexedRowMatrix(rows, 0, self.basis.shape[0]).multiply(
             DenseMatrix(self.basis.shape[0], self.k, self.basis.flatten(order="F").tolist())
         )
-        scored = MLUtils.convertVectorColumnsToML(callMLlibFunc("getIndexedRows", scores._java_matrix), "vector")
+        scored = MLUtils.convertVectorColumnsToML(callMLlibFunc("getIndexedRows", scores._java_matrix_wrapper._java_model), "vector")
         scored = scored.select(F.col("index").alias(id_col), F.col("vector").alias(out_col))
         return df.join(scored, id_col)
 

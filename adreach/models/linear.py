@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ITER = 2000
-TOL = 1e-9
+TOL = 1e-6
 
 
 @dataclass

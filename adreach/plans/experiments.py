@@ -26,7 +26,8 @@ from adreach.features.svd import SvdModel, fit_svd
 from adreach.features.terms import char_ngrams, word_ngrams
 from adreach.features.tfidf import TfidfModel, fit_tfidf, term_counts
 from adreach.functions.text import TEXT_STAT_NAMES, length_bucket, remove_stopwords, sponsor_prefix, text_stats
-from adreach.models.linear import fit_elastic_net, fit_lasso, fit_ridge
+from adreach.models.linear import fit_elastic_net, fit_lasso
+from adreach.models.ridge import fit_ridge_cg
 from adreach.models.trees import fit_boosted_trees
 from adreach.operators.prepare import TRAIN, VAL, select_split
 from adreach.operators.scoring import score
@@ -89,6 +90,7 @@ class Experiment:
     _cached: list = field(default_factory=list)
     n_train: int = 0
     n_val: int = 0
+    _svd_width: int = 0
 
     def __post_init__(self) -> None:
         rows = select_split(self.table).select("row_no", "split", "text", "sponsor", F.col(self.y_col).alias("label"))
@@ -174,28 +176,25 @@ class Experiment:
     # -- models -----------------------------------------------------------------
 
     def ridge_predictions(self, cfg: RunConfig, tfidf: TfidfModel | None = None) -> DataFrame:
-        feats, _ = self.assembled(cfg, tfidf)
-        train = feats.filter(F.col("split") == TRAIN).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fitted = fit_ridge(train, "features", "label", cfg.alpha)
-        finally:
-            train.unpersist()
+        feats, width = self.assembled(cfg, tfidf)
+        fitted = fit_ridge_cg(feats.filter(F.col("split") == TRAIN), width, "features", "label", cfg.alpha)
         return fitted.predict(feats.filter(F.col("split") == VAL))
 
     def run_linear(self, cfg: RunConfig, tfidf: TfidfModel | None = None) -> tuple[dict, DataFrame]:
         """Fit the run's linear model (ridge, lasso or elastic net) and score it on validation rows."""
         started = time.perf_counter()
-        feats, _ = self.assembled(cfg, tfidf)
-        train = feats.filter(F.col("split") == TRAIN).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if cfg.model == "lasso":
-                fitted = fit_lasso(train, "features", "label", cfg.alpha)
-            elif cfg.model == "elasticnet":
-                fitted = fit_elastic_net(train, "features", "label", cfg.alpha, 0.5)
-            else:
-                fitted = fit_ridge(train, "features", "label", cfg.alpha)
-        finally:
-            train.unpersist()
+        feats, width = self.assembled(cfg, tfidf)
+        if cfg.model in ("lasso", "elasticnet"):
+            train = feats.filter(F.col("split") == TRAIN).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if cfg.model == "lasso":
+                    fitted = fit_lasso(train, "features", "label", cfg.alpha)
+                else:
+                    fitted = fit_elastic_net(train, "features", "label", cfg.alpha, 0.5)
+            finally:
+                train.unpersist()
+        else:
+            fitted = fit_ridge_cg(feats.filter(F.col("split") == TRAIN), width, "features", "label", cfg.alpha)
         preds = fitted.predict(feats.filter(F.col("split") == VAL))
         return self.record(cfg, self.evaluate(preds), started), preds
 
@@ -207,6 +206,7 @@ class Experiment:
             model = fit_svd(train, "tfidf", tfidf.size, k)
         finally:
             train.unpersist()
+        self._svd_width = model.k
         scored = model.project(feats.select("row_no", "split", "label", "tfidf"), "row_no", "tfidf", "svd")
         return scored, model
 
@@ -216,7 +216,7 @@ class Experiment:
         val = scored.filter(F.col("split") == VAL).withColumnRenamed("svd", "features")
         try:
             if kind == "svd_ridge":
-                preds = fit_ridge(train, "features", "label", cfg.alpha).predict(val)
+                preds = fit_ridge_cg(train, self._svd_width, "features", "label", cfg.alpha).predict(val)
             else:
                 preds = fit_boosted_trees(train, "features", "label").transform(val)
             metrics = self.evaluate(preds)
