@@ -10,8 +10,17 @@ from pyspark.sql import types as T
 
 
 def write_ads_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered, double-quoted CSV (UTF-8); nulls are written as empty fields."""
-    df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path)
+    """Overwrite ``path`` with headered, double-quoted CSV (UTF-8), values unchanged; nulls become empty fields."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_ads_csv(spark: SparkSession, path: str, null_markers: Iterable[str] = ()) -> DataFrame:
