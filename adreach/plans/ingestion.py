@@ -33,6 +33,27 @@ FLATTENED = [
 ]
 
 
+# The same results in SQL over the stored tables, for checking the jobs.
+API_ERROR_PAGES_SQL = """
+SELECT page_seq, term_pos, fetched_at, "error".code AS code, "error".message AS message
+FROM api_pages WHERE "error" IS NOT NULL
+"""
+
+DISTINCT_AD_IDS_SQL = """
+SELECT DISTINCT id FROM ad_log WHERE id IS NOT NULL AND id <> ''
+"""
+
+EXCLUDE_SEEN_ADS_SQL = """
+WITH ads AS (
+  SELECT page_seq, generate_subscripts(data, 1) - 1 AS pos, unnest(data) AS ad
+  FROM api_pages WHERE "error" IS NULL AND data IS NOT NULL
+)
+SELECT page_seq, pos, ad.id AS id, ad.page_name AS page_name FROM ads
+WHERE ad.id IS NOT NULL AND ad.id <> ''
+  AND ad.id NOT IN (SELECT id FROM ad_log WHERE id IS NOT NULL)
+"""
+
+
 def flatten_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads of the response pages, one row each; error pages go to a side table."""
     pages = api_pages(spark, data_dir)
