@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adreach.operators.prepare import TRAIN, VAL, require_rows
 from adreach.operators.scoring import score
 from adreach.operators.sponsors import Y, global_target_mean, lookup_sponsor_mean
+from adreach.operators.scalars import attach_row
 
 
 def split_sizes(prepared: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def evaluate(predictions: DataFrame, prepared: DataFrame, model: str, y_col: str
     The metrics, counts and wall time come from one Spark job over a single-row plan.
     """
     start = time.perf_counter()
-    row = score(predictions, y_col, p_col).crossJoin(split_sizes(prepared)).first()
+    row = attach_row(score(predictions, y_col, p_col), split_sizes(prepared)).first()
     return {
         "model": model,
         "spearman": row["spearman"],
@@ -44,8 +45,8 @@ def _check_splits(prepared: DataFrame) -> None:
 
 def mean_predictions(prepared: DataFrame, y_col: str = Y) -> DataFrame:
     """Validation rows predicted by the training mean."""
-    mean = F.broadcast(global_target_mean(prepared, y_col).select(F.col("mean_y").alias("prediction")))
-    return prepared.filter(F.col("split") == VAL).crossJoin(mean)
+    mean = global_target_mean(prepared, y_col).select(F.col("mean_y").alias("prediction"))
+    return attach_row(prepared.filter(F.col("split") == VAL), mean)
 
 
 def mean_baseline(prepared: DataFrame, y_col: str = Y) -> dict:

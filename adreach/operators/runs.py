@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adreach.operators.ingest import keep_first
 from adreach.operators.ordering import positions
+from adreach.operators.scalars import attach_row
 
 # Reporting defaults for settings a record lacks.
 MATRIX_DEFAULTS = {"model": "ridge", "tfidf_max_features": 0, "ngram_max": 2, "alpha": 1.0, "description": ""}
@@ -60,7 +61,7 @@ def _reference(matrix: DataFrame, ref: str) -> DataFrame:
 
 def compare_runs(matrix: DataFrame, ref: str = REFERENCE_RUN) -> DataFrame:
     """Each run's score differences from the reference run and its runtime ratio."""
-    joined = matrix.crossJoin(F.broadcast(_reference(matrix, ref)))
+    joined = attach_row(matrix, _reference(matrix, ref))
     return joined.select(
         "exp_id", "spearman", "rmse",
         (F.col("spearman") - F.col("ref_spearman")).alias("d_spearman"),
@@ -79,8 +80,8 @@ def metric_series(matrix: DataFrame, ref: str = REFERENCE_RUN) -> DataFrame:
         F.substring("exp_id", 2, 1 << 20).try_cast("long").alias("_num"),
     )
     ordered = positions(chosen, [F.col("_axis"), F.col("_num").asc_nulls_last(), F.col("exp_id")], "pos")
-    ref_row = F.broadcast(_reference(matrix, ref).select("ref_spearman", "ref_rmse"))
-    return ordered.crossJoin(ref_row).select(
+    ref_row = _reference(matrix, ref).select("ref_spearman", "ref_rmse")
+    return attach_row(ordered, ref_row).select(
         F.col("pos").cast("int").alias("pos"), "exp_id", "axis", F.coalesce("spearman", F.lit(0.0)).alias("spearman"), "rmse",
         "ref_spearman", "ref_rmse",
     )

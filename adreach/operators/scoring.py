@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from adreach.operators.scalars import attach_row
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -88,7 +89,7 @@ def spearman(df: DataFrame, y_col: str, p_col: str, out_col: str = "spearman", b
     total = pairs.agg(F.sum("_w").alias("_total"))
     mid = (F.col("_total") + 1) / 2.0
     dx, dy = F.col("_ry") - mid, F.col("_rp") - mid
-    sums = pairs.join(ry, "_y").join(rp, "_p").crossJoin(F.broadcast(total)).agg(
+    sums = attach_row(pairs.join(ry, "_y").join(rp, "_p"), total).agg(
         F.sum(F.col("_w") * dx * dy).alias("_sxy"),
         F.sum(F.col("_w") * dx * dx).alias("_sxx"),
         F.sum(F.col("_w") * dy * dy).alias("_syy"),
@@ -103,4 +104,4 @@ def rmse(df: DataFrame, y_col: str, p_col: str, out_col: str = "rmse") -> DataFr
 
 def score(df: DataFrame, y_col: str, p_col: str) -> DataFrame:
     """One row with ``spearman`` and ``rmse``."""
-    return spearman(df, y_col, p_col).crossJoin(rmse(df, y_col, p_col))
+    return attach_row(spearman(df, y_col, p_col), rmse(df, y_col, p_col))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreach.operators.prepare import TRAIN, VAL
+from adreach.operators.scalars import attach_row
 
 Y = "log_impressions_mid"
 
@@ -60,11 +61,10 @@ def flag_top_sponsors(prepared: DataFrame, top: DataFrame, splits: tuple[str, ..
 def lookup_sponsor_mean(prepared: DataFrame, y_col: str = Y) -> DataFrame:
     """Validation rows with ``prediction`` = their sponsor's training mean, else the global mean."""
     means = sponsor_target_mean(prepared, y_col).select("sponsor", F.col("mean_y").alias("_sponsor_mean"))
-    overall = F.broadcast(global_target_mean(prepared, y_col).select(F.col("mean_y").alias("_global_mean")))
+    overall = global_target_mean(prepared, y_col).select(F.col("mean_y").alias("_global_mean"))
     val = prepared.filter(F.col("split") == VAL)
     return (
-        val.join(means, "sponsor", "left")
-        .crossJoin(overall)
+        attach_row(val.join(means, "sponsor", "left"), overall)
         .withColumn("prediction", F.coalesce("_sponsor_mean", "_global_mean"))
         .drop("_sponsor_mean", "_global_mean")
     )
