@@ -218,7 +218,7 @@ class Experiment:
             if kind == "svd_ridge":
                 preds = fit_ridge_cg(train, self._svd_width, "features", "label", cfg.alpha).predict(val)
             else:
-                preds = fit_boosted_trees(train, "features", "label").transform(val)
+                preds = fit_boosted_trees(train, "features", "label", n_rows=self.n_train).transform(val)
             metrics = self.evaluate(preds)
         finally:
             train.unpersist()
