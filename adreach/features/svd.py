@@ -1,10 +1,14 @@
 """Truncated SVD of a (non-centred) TF-IDF matrix and projection of rows onto it.
 
-The decomposition uses ``RowMatrix.computeSVD``: ARPACK on the driver with one
-distributed Gramian-vector product per iteration, so the data matrix is never
-collected. The basis ``V`` (features x k) is model-sized: it is bounded by the
-vocabulary cap and ``k``, not by the number of rows. Rows are projected on the
-JVM by ``IndexedRowMatrix.multiply``.
+Randomized subspace iteration (Halko, Martinsson and Tropp, 2011): start from a
+seeded Gaussian ``d x (k + 10)`` matrix, apply ``X'X`` ``n_iter`` times with an
+orthonormalisation between steps, then take the Rayleigh-Ritz solution in that
+subspace. Each application of ``X'X`` is one pass over the cached row blocks
+(``treeAggregate``); the driver holds only ``d x (k + 10)`` matrices, bounded by
+the vocabulary cap and ``k``, never the rows. Five iterations and ten extra
+directions are the usual defaults of this method.
+
+Rows are projected on the JVM by ``IndexedRowMatrix.multiply``.
 """
 
 from __future__ import annotations
@@ -14,11 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import IndexedRowMatrix, RowMatrix
+from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adreach.models.blocks import row_blocks, times, transpose_times
+
 
 @dataclass
 class SvdModel:
@@ -40,16 +46,45 @@ class SvdModel:
         return df.join(scored, id_col)
 
 
-def fit_svd(train: DataFrame, features_col: str, n_features: int, k: int = 200, tol: float = 1e-10) -> SvdModel:
+def fit_svd(train: DataFrame, features_col: str, n_features: int, k: int = 200, n_iter: int = 5,
+            oversample: int = 10, seed: int = 42) -> SvdModel:
     """Top ``k`` (at most the rank) singular values and right singular vectors of the rows."""
-    rows = MLUtils.convertVectorColumnsFromML(train.select(F.col(features_col).alias("v")), "v")
-    matrix = RowMatrix(rows, 0, n_features)
-    k_eff = max(1, min(k, n_features - 1, max(1, matrix.numRows() - 1)))
-    svd = matrix.computeSVD(k_eff, computeU=False, rCond=1e-9)
-    s = list(svd.s.toArray())
-    v = svd.V.toArray()
+    d = int(n_features)
+    sc = train.sparkSession.sparkContext
+    blocks = row_blocks(train, features_col, d)
+    try:
+        n = int(blocks.map(lambda b: len(b[3])).sum())
+        if n == 0:
+            raise ValueError("empty training set")
+        width = max(1, min(k + oversample, d, n))
+
+        def gram(z: np.ndarray) -> np.ndarray:
+            bz = sc.broadcast(z)
+            try:
+                return blocks.treeAggregate(
+                    np.zeros((d, z.shape[1])), lambda acc, b: acc + transpose_times(b, times(b, bz.value), d), lambda a, b: a + b
+                )
+            finally:
+                bz.unpersist()
+
+        z = np.random.default_rng(seed).standard_normal((d, width))
+        for _ in range(n_iter):
+            z = gram(np.linalg.qr(z)[0])
+        q = np.linalg.qr(z)[0]
+        bq = sc.broadcast(q)
+        try:
+            small = blocks.treeAggregate(
+                np.zeros((width, width)), lambda acc, b: acc + times(b, bq.value).T @ times(b, bq.value), lambda a, b: a + b
+            )
+        finally:
+            bq.unpersist()
+    finally:
+        blocks.unpersist()
+    evals, vecs = np.linalg.eigh((small + small.T) / 2.0)
+    order = np.argsort(evals)[::-1][: min(k, width)]
+    s = np.sqrt(np.clip(evals[order], 0.0, None))
+    v = q @ vecs[:, order]
     # Fix each component's sign: its largest-magnitude loading is positive.
     flip = np.sign(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])])
     flip[flip == 0] = 1.0
-    return SvdModel(s, v * flip)
-
+    return SvdModel([float(x) for x in s], v * flip)

@@ -31,12 +31,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml.common import _py2java
-from pyspark.ml.linalg import DenseVector, SparseVector, Vectors
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from adreach.models.blocks import row_blocks, times, transpose_times
 
 TOL = 1e-6
 MAX_ITER = 1000
@@ -55,26 +55,6 @@ class RidgeFit:
         return self.model.copy().setFeaturesCol(features_col).setPredictionCol(out_col).transform(df)
 
 
-def _block(rows, d: int):
-    """One partition as COO triplets; yields nothing for an empty partition."""
-    r_idx, c_idx, vals, ys = [], [], [], []
-    for i, (vec, y) in enumerate(rows):
-        if isinstance(vec, SparseVector):
-            idx, v = vec.indices, vec.values
-        else:
-            arr = vec.toArray() if isinstance(vec, DenseVector) else np.asarray(vec, dtype=float)
-            idx = np.nonzero(arr)[0]
-            v = arr[idx]
-        r_idx.append(np.full(len(idx), i, dtype=np.int32))
-        c_idx.append(np.asarray(idx, dtype=np.int32))
-        vals.append(np.asarray(v, dtype=np.float64))
-        ys.append(float(y))
-    if ys:
-        yield (
-            np.concatenate(r_idx), np.concatenate(c_idx), np.concatenate(vals), np.asarray(ys, dtype=np.float64), d
-        )
-
-
 def _moments(block):
     rows, cols, vals, y, d = block
     n = len(y)
@@ -90,9 +70,7 @@ def _add_moments(a, b):
 
 def _gram_product(block, p: np.ndarray) -> np.ndarray:
     """``X' (X p)`` of one block (uncentred)."""
-    rows, cols, vals, y, _ = block
-    xp = np.bincount(rows, weights=vals * p[cols], minlength=len(y))
-    return np.bincount(cols, weights=vals * xp[rows], minlength=len(p))
+    return transpose_times(block, times(block, p), len(p))
 
 
 def _jvm_model(spark, coefficients: np.ndarray, intercept: float) -> LinearRegressionModel:
@@ -118,8 +96,7 @@ def fit_ridge_cg(
     """
     d = int(n_features)
     sc = train.sparkSession.sparkContext
-    data = train.filter(F.col(label_col).isNotNull()).select(features_col, label_col)
-    blocks = data.rdd.map(tuple).mapPartitions(lambda it: _block(it, d)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = row_blocks(train, features_col, d, label_col)
     try:
         zero = (np.zeros(2), np.zeros(d), np.zeros(d), np.zeros(d))
         (n, sy), sx, sxx, sxy = blocks.treeAggregate(zero, lambda acc, b: _add_moments(acc, _moments(b)), _add_moments)

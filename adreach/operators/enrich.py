@@ -79,7 +79,13 @@ def sponsor_column(columns: list[str]) -> str:
 
 
 def join_advertisers(ads: DataFrame, advertisers: DataFrame, spend_col: str, ads_col: str) -> DataFrame:
-    """``ads`` with the advertiser's spend and ad count under the given names, 0 for misses."""
+    """``ads`` with the advertiser's spend and ad count under the given names, 0 for misses.
+
+    ``advertisers`` holds one row per name key, so the join is many-to-one. It is left
+    to Spark's size estimate: broadcast below the threshold, otherwise a sort-merge
+    join whose skewed partitions (a sponsor holding a large share of the ads)
+    adaptive execution splits.
+    """
     name = sponsor_column(ads.columns)
     dim = advertisers.select(F.col("name_key").alias("_key"), F.col("spend").alias("_spend"), F.col("ads").alias("_ads"))
     joined = ads.withColumn("_key", normalise_name(F.col(f"`{name}`"))).join(dim, "_key", "left")
