@@ -53,6 +53,28 @@ WHERE ad.id IS NOT NULL AND ad.id <> ''
   AND ad.id NOT IN (SELECT id FROM ad_log WHERE id IS NOT NULL)
 """
 
+AD_LOG_QUALITY_SQL = """
+SELECT batch_no, count(*) AS "rows",
+       count(*) FILTER (WHERE id IS NULL OR id = '') AS no_id,
+       count(*) - count(DISTINCT CASE WHEN id <> '' THEN id END)
+         - count(*) FILTER (WHERE id IS NULL OR id = '') AS repeat_rows,
+       count(*) FILTER (WHERE coalesce(list_filter(ad_creative_bodies, lambda x: x IS NOT NULL AND x <> '')[1], '') = '') AS no_body,
+       count(*) FILTER (WHERE impressions IS NULL
+                          OR (impressions.lower_bound IS NULL AND impressions.upper_bound IS NULL)) AS no_reach
+FROM ad_log GROUP BY batch_no
+"""
+
+PARSE_SEARCH_TERMS_SQL = """
+WITH stripped AS (SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS term FROM search_terms)
+SELECT row_number() OVER (ORDER BY line_no) - 1 AS pos, term, line_no
+FROM stripped WHERE term <> '' AND NOT starts_with(term, '#')
+"""
+
+FIRST_BODY_SQL = """
+SELECT id, fetched_at, coalesce(list_filter(ad_creative_bodies, lambda x: x IS NOT NULL AND x <> '')[1], '') AS body
+FROM ad_log
+"""
+
 
 def flatten_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads of the response pages, one row each; error pages go to a side table."""

@@ -8,12 +8,16 @@ import pytest
 
 from adreach.plans import ingestion, reporting
 
-TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics"]
+TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics", "search_terms"]
 
 CASES = [
     (ingestion.api_error_pages_job, ingestion.API_ERROR_PAGES_SQL),
     (ingestion.distinct_ad_ids_job, ingestion.DISTINCT_AD_IDS_SQL),
     (ingestion.exclude_seen_ads_job, ingestion.EXCLUDE_SEEN_ADS_SQL),
+    (ingestion.ad_log_quality_job, ingestion.AD_LOG_QUALITY_SQL),
+    (ingestion.parse_search_terms_job, ingestion.PARSE_SEARCH_TERMS_SQL),
+    (ingestion.first_body_job, ingestion.FIRST_BODY_SQL),
+    (reporting.join_run_catalog_job, reporting.JOIN_RUN_CATALOG_SQL),
     (reporting.runs_without_record_job, reporting.RUNS_WITHOUT_RECORD_SQL),
     (reporting.read_run_metrics_job, reporting.READ_RUN_METRICS_SQL),
     (reporting.write_run_metrics_job, reporting.WRITE_RUN_METRICS_SQL),
