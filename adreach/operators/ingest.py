@@ -35,7 +35,11 @@ def exclude_seen_ads(ads: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def keep_first(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
-    """One row per ``key``: the row smallest by ``order`` (then by ``payload``)."""
+    """One row per ``key``: the row smallest by ``order``, remaining ties by ``payload`` (nulls first).
+
+    A partially aggregated ``min`` of a struct, so a key with very many rows costs one
+    partial row per task instead of a window over all its rows.
+    """
     cols = order + [c for c in payload if c not in order]
     best = F.min(F.struct(*[F.col(c) for c in cols])).alias("_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in cols])

@@ -75,6 +75,53 @@ SELECT id, fetched_at, coalesce(list_filter(ad_creative_bodies, lambda x: x IS N
 FROM ad_log
 """
 
+DEDUPE_ADS_KEEP_FIRST_SQL = """
+SELECT id, fetched_at, term_pos, batch_no, page_id, page_name,
+       impressions.lower_bound AS impressions_lower, impressions.upper_bound AS impressions_upper
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY id ORDER BY fetched_at, term_pos, batch_no, page_id NULLS FIRST, page_name NULLS FIRST,
+        impressions.lower_bound NULLS FIRST, impressions.upper_bound NULLS FIRST) AS rn
+      FROM ad_log WHERE id IS NOT NULL AND id <> '')
+WHERE rn = 1
+"""
+
+NEW_ADS_PER_TERM_SQL = """
+WITH firsts AS (SELECT id, min(term_pos) AS term_pos FROM ad_log WHERE id IS NOT NULL AND id <> '' GROUP BY id),
+terms AS (SELECT term_pos, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS term FROM search_terms WHERE term_pos IS NOT NULL)
+SELECT t.term_pos, t.term, count(f.id) AS new_ads
+FROM terms t LEFT JOIN firsts f ON f.term_pos = t.term_pos
+GROUP BY t.term_pos, t.term
+"""
+
+RUNNING_NEW_ADS_SQL = f"""
+SELECT term_pos, term, new_ads, sum(new_ads) OVER (ORDER BY term_pos) AS total_new
+FROM ({NEW_ADS_PER_TERM_SQL})
+"""
+
+LATE_ADS_PER_BATCH_SQL = """
+WITH r AS (
+  SELECT batch_no, id, try_cast(substr(ad_creation_time, 1, 10) AS DATE) AS created, CAST(fetched_at AS DATE) AS fetched
+  FROM ad_log
+)
+SELECT batch_no, count(*) AS "rows",
+       count(DISTINCT CASE WHEN id <> '' AND created IS NOT NULL AND fetched - created > 90 THEN id END) AS late_ads,
+       min(created) AS min_created
+FROM r GROUP BY batch_no
+"""
+
+UNION_AD_BATCHES_SQL = """
+WITH copies AS (
+  SELECT id, term_pos, fetched_at, 'log' AS source, 0 AS src, page_id FROM ad_log
+  UNION ALL
+  SELECT ad.id, term_pos, fetched_at, 'pages', 1, ad.page_id
+  FROM (SELECT term_pos, fetched_at, unnest(data) AS ad FROM api_pages WHERE "error" IS NULL AND data IS NOT NULL)
+)
+SELECT id, term_pos, fetched_at, source, page_id
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY term_pos, fetched_at, src, page_id NULLS FIRST) AS rn
+      FROM copies WHERE id IS NOT NULL AND id <> '')
+WHERE rn = 1
+"""
+
 
 def flatten_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads of the response pages, one row each; error pages go to a side table."""

@@ -17,6 +17,11 @@ CASES = [
     (ingestion.ad_log_quality_job, ingestion.AD_LOG_QUALITY_SQL),
     (ingestion.parse_search_terms_job, ingestion.PARSE_SEARCH_TERMS_SQL),
     (ingestion.first_body_job, ingestion.FIRST_BODY_SQL),
+    (ingestion.dedupe_ads_keep_first_job, ingestion.DEDUPE_ADS_KEEP_FIRST_SQL),
+    (ingestion.new_ads_per_term_job, ingestion.NEW_ADS_PER_TERM_SQL),
+    (ingestion.running_new_ads_job, ingestion.RUNNING_NEW_ADS_SQL),
+    (ingestion.late_ads_per_batch_job, ingestion.LATE_ADS_PER_BATCH_SQL),
+    (ingestion.union_ad_batches_job, ingestion.UNION_AD_BATCHES_SQL),
     (reporting.join_run_catalog_job, reporting.JOIN_RUN_CATALOG_SQL),
     (reporting.runs_without_record_job, reporting.RUNS_WITHOUT_RECORD_SQL),
     (reporting.read_run_metrics_job, reporting.READ_RUN_METRICS_SQL),
