@@ -13,6 +13,17 @@ from adreach.sources.processed import read_processed, write_processed_table
 from adreach.sources.tables import read_table
 
 
+# The same result in SQL over the stored export, for checking the job. The white-space class
+# is spelled out (tab to carriage return, \x1c-\x1f, U+0085 and Unicode space separators).
+CLEAN_TEXT_SQL = r"""
+SELECT row_no,
+       trim(regexp_replace(
+         regexp_replace(lower(coalesce(ad_creative_body, '')), '(http|www\.)[^\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+', ' ', 'g'),
+         '[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+', ' ', 'g')) AS text
+FROM ads_export
+"""
+
+
 def ads_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ads_export")
 

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from adreach.plans import ingestion, reporting
+from adreach.plans import ingestion, preparation, reporting
 
-TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics", "search_terms"]
+TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics", "search_terms", "ads_export"]
 
 CASES = [
     (ingestion.api_error_pages_job, ingestion.API_ERROR_PAGES_SQL),
@@ -22,6 +22,7 @@ CASES = [
     (ingestion.running_new_ads_job, ingestion.RUNNING_NEW_ADS_SQL),
     (ingestion.late_ads_per_batch_job, ingestion.LATE_ADS_PER_BATCH_SQL),
     (ingestion.union_ad_batches_job, ingestion.UNION_AD_BATCHES_SQL),
+    (preparation.clean_text_job, preparation.CLEAN_TEXT_SQL),
     (reporting.join_run_catalog_job, reporting.JOIN_RUN_CATALOG_SQL),
     (reporting.runs_without_record_job, reporting.RUNS_WITHOUT_RECORD_SQL),
     (reporting.read_run_metrics_job, reporting.READ_RUN_METRICS_SQL),
