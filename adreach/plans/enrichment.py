@@ -16,6 +16,44 @@ from adreach.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+# The same results in SQL over the stored report, for checking the jobs. White space is the
+# set used by text cleaning; amounts are plain decimal numbers once commas are removed, else 0.
+NAME_KEY_SQL = r"regexp_replace(lower(coalesce(page_name, '')), '^[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g')"
+
+
+def _amount_sql(column: str) -> str:
+    text = f"replace({column}, ',', '')"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN CAST({text} AS DOUBLE) ELSE 0.0 END"
+    )
+
+
+NORMALISE_NAME_SQL = f"SELECT report_row, {NAME_KEY_SQL} AS name_key FROM advertiser_report"
+
+PARSE_AMOUNT_SQL = f"""
+SELECT report_row, {_amount_sql("amount_spent_usd")} AS spend, {_amount_sql("ads_in_library")} AS ads
+FROM advertiser_report
+"""
+
+TOP_SPEND_PER_ADVERTISER_SQL = f"""
+WITH keyed AS (
+  SELECT report_row, {NAME_KEY_SQL} AS name_key, {_amount_sql("amount_spent_usd")} AS spend,
+         {_amount_sql("ads_in_library")} AS ads
+  FROM advertiser_report
+)
+SELECT name_key, report_row, spend, ads
+FROM (SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY spend DESC, ads DESC, report_row) AS rn FROM keyed)
+WHERE rn = 1
+"""
+
+JOIN_ADVERTISERS_SQL = f"""
+WITH best AS ({TOP_SPEND_PER_ADVERTISER_SQL})
+SELECT a.id, a.fetched_at, a.page_name, coalesce(b.spend, 0.0) AS adv_spend, coalesce(b.ads, 0.0) AS adv_ads
+FROM ad_log a LEFT JOIN best b ON b.name_key = {NAME_KEY_SQL.replace("page_name", "a.page_name")}
+"""
+
+
 def advertiser_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "advertiser_report")
 

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from adreach.plans import ingestion, preparation, reporting
+from adreach.plans import enrichment, ingestion, preparation, reporting
 
-TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics", "search_terms", "ads_export"]
+TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics", "search_terms", "ads_export", "advertiser_report"]
 
 CASES = [
     (ingestion.api_error_pages_job, ingestion.API_ERROR_PAGES_SQL),
@@ -22,6 +22,10 @@ CASES = [
     (ingestion.running_new_ads_job, ingestion.RUNNING_NEW_ADS_SQL),
     (ingestion.late_ads_per_batch_job, ingestion.LATE_ADS_PER_BATCH_SQL),
     (ingestion.union_ad_batches_job, ingestion.UNION_AD_BATCHES_SQL),
+    (enrichment.normalise_name_job, enrichment.NORMALISE_NAME_SQL),
+    (enrichment.parse_amount_job, enrichment.PARSE_AMOUNT_SQL),
+    (enrichment.top_spend_per_advertiser_job, enrichment.TOP_SPEND_PER_ADVERTISER_SQL),
+    (enrichment.join_advertisers_job, enrichment.JOIN_ADVERTISERS_SQL),
     (preparation.clean_text_job, preparation.CLEAN_TEXT_SQL),
     (reporting.join_run_catalog_job, reporting.JOIN_RUN_CATALOG_SQL),
     (reporting.runs_without_record_job, reporting.RUNS_WITHOUT_RECORD_SQL),
