@@ -122,6 +122,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY term_pos, fetched_at
 WHERE rn = 1
 """
 
+TOP_REGION_SQL = r"""
+WITH shares AS (
+  SELECT id, fetched_at, delivery_by_region AS regions,
+         list_transform(delivery_by_region, lambda x:
+           CASE WHEN x IS NULL THEN 0.0
+                WHEN regexp_full_match(trim(x.percentage), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(trim(x.percentage) AS DOUBLE) END) AS s
+  FROM ad_log
+)
+SELECT id, fetched_at,
+       CASE WHEN regions IS NULL OR len(regions) = 0 OR list_count(s) < len(s) THEN ''
+            ELSE regexp_replace(coalesce(regions[list_position(s, list_max(s))].region, ''), '^[^-]*-', '') END AS region
+FROM shares
+"""
+
 
 def flatten_api_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads of the response pages, one row each; error pages go to a side table."""

@@ -17,6 +17,7 @@ CASES = [
     (ingestion.ad_log_quality_job, ingestion.AD_LOG_QUALITY_SQL),
     (ingestion.parse_search_terms_job, ingestion.PARSE_SEARCH_TERMS_SQL),
     (ingestion.first_body_job, ingestion.FIRST_BODY_SQL),
+    (ingestion.top_region_job, ingestion.TOP_REGION_SQL),
     (ingestion.dedupe_ads_keep_first_job, ingestion.DEDUPE_ADS_KEEP_FIRST_SQL),
     (ingestion.new_ads_per_term_job, ingestion.NEW_ADS_PER_TERM_SQL),
     (ingestion.running_new_ads_job, ingestion.RUNNING_NEW_ADS_SQL),
