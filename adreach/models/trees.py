@@ -36,15 +36,15 @@ def fit_boosted_trees(
     if early_stopping == "auto":
         rows = n_rows if n_rows is not None else train.count()
         early_stopping = rows > EARLY_STOPPING_MIN_ROWS
-    gbt = GBTRegressor(
+    settings = dict(
         featuresCol=features_col, labelCol=label_col, maxIter=rounds, stepSize=learning_rate, maxDepth=max_depth,
         maxBins=max_bins, minInstancesPerNode=min_leaf, seed=seed, lossType="squared", subsamplingRate=1.0,
         featureSubsetStrategy="all", cacheNodeIds=True, checkpointInterval=10,
     )
     if not early_stopping:
-        return gbt.fit(train)
+        return GBTRegressor(**settings).fit(train)
     marked = train.withColumn(HOLDOUT, F.rand(seed) < validation_fraction).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return gbt.setValidationIndicatorCol(HOLDOUT).setValidationTol(1e-4).fit(marked)
+        return GBTRegressor(**settings, validationIndicatorCol=HOLDOUT, validationTol=1e-4).fit(marked)
     finally:
         marked.unpersist()
