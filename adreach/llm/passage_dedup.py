@@ -31,7 +31,7 @@ SPAN = 50
 GRAM = 24
 REACH = SPAN - GRAM
 PIECE = 128
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 4 << 20
 REPORT_DDL = "struct<n_bytes:bigint,kept:binary,spans:array<struct<start:bigint,end:bigint>>>"
 
 
@@ -42,7 +42,7 @@ def _rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for n in (1, 2, 4, 8):
         h = h[:-n] * np.uint64(0x9E3779B97F4A7C15 + 2 * n) + h[n:]
         parts[2 * n] = h
-    return mix(h), mix(h[: len(data) - GRAM + 1] * np.uint64(0xC2B2AE3D27D4EB4F) + parts[8][16 : len(data) - 7], 5)
+    return mix(h), mix(h[: len(data) - GRAM + 1] * np.uint64(0xC2B2AE3D27D4EB4F) + parts[GRAM - 16][16 : len(data) - GRAM + 17], 5)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -108,8 +108,9 @@ def _describe(docs: DataFrame, buckets: int) -> DataFrame:
                     anchor, place = piece.places()
                     digests.append(keys)
                     pieces.append(np.arange(len(keys), dtype=np.uint32))
-                    anchors.append(piece.hashes[anchor])
-                    tags.append(keys[place, 0].astype(np.uint32))
+                    anchors.append(piece.hashes)
+                    # The pieces round an anchor; where they are the same, so are all spans round it.
+                    tags.append(np.add.reduceat(mix(keys[place, 0]), np.flatnonzero(np.diff(anchor, prepend=-1))).astype(np.uint32))
                 owner = [np.repeat(np.arange(len(x)), list(map(len, x))) for x in (digests, anchors)]
                 keys, hashes = np.concatenate(digests), np.concatenate(anchors)
                 mine = ids[lo : lo + 2000]
@@ -148,8 +149,8 @@ def _resolve(table: pa.Table) -> pa.Table:
     })
 
 
-def _contexts(texts: list[bytes], replies: list[list[dict]], buckets: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """Number of the text, anchor, first byte and bytes of each context that is still to be compared."""
+def _contexts(texts: list[bytes], replies: list[list[dict]], buckets: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Number of the text, anchor, its place in the context, first byte and bytes of each context that is still to be compared."""
     for number, (text, reply) in enumerate(zip(texts, replies)):
         shared = [np.frombuffer(r["found"], np.uint32) + (np.uint64(r["bucket"]) << np.uint64(32)) for r in reply if r["kind"] == 1]
         if not shared:
@@ -166,8 +167,8 @@ def _contexts(texts: list[bytes], replies: list[list[dict]], buckets: int) -> It
         where = piece.anchors[anchor[at]]
         low = np.maximum(piece.cuts[place[at]], where - REACH)
         high = np.minimum(piece.cuts[place[at] + 1] - 1, where) + SPAN
-        for key, a, b in zip(hashes[at].view(np.int64).tolist(), low.tolist(), high.tolist()):
-            yield number, key, a, text[a:b]
+        for key, anchor, a, b in zip(hashes[at].view(np.int64).tolist(), where.tolist(), low.tolist(), high.tolist()):
+            yield number, key, anchor - a, a, text[a:b]
 
 
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +179,7 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key = key << np.uint64(9) | padded[k : k + len(text)]
     depth = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if depth >= SPAN:
             return order, text[order - 2].astype(np.int64) << 9 | text[order - 1]
         rank = np.zeros(len(text), np.uint64)
@@ -197,9 +198,11 @@ def merge_transforms(shards: list[np.ndarray], rounds: int = SPAN // 2) -> tuple
     symbols = symbols.astype(np.uint16 if len(symbols) == 0 or symbols.max() < 65536 else np.int64)
     source = np.repeat(np.arange(len(shards), dtype=np.uint16), list(map(len, shards)))
     interval = np.zeros(len(source), np.int64)
+    parts = np.split(symbols, np.cumsum(list(map(len, shards)))[:-1])
     for _ in range(rounds):
         before = np.empty_like(symbols)
-        before[np.argsort(source, kind="stable")] = symbols
+        for shard, part in enumerate(parts):
+            before[source == shard] = part
         order = np.argsort(before, kind="stable")
         symbol, old = before[order], interval[order]
         new = np.zeros(len(order), np.int64)
@@ -249,7 +252,19 @@ def _compare(table: pa.Table) -> pa.Table:
     which = np.array([place[t] for t in texts])
     first = np.full(len(place), np.iinfo(np.int64).max)
     np.minimum.at(first, which, docs)
-    string, at = repeated_starts(list(place), first)
+    # A span round an anchor reaches half of what it lacks to one side at least: contexts that share that much
+    # with no different one can't share a span.
+    half = REACH // 2
+    sides: dict[tuple[int, int, bytes], set[int]] = {}
+    for key, at, t, w in zip(table.column("anchor").to_pylist(), table.column("at").to_pylist(), texts, which.tolist()):
+        if at >= half:
+            sides.setdefault((0, key, t[at - half : at + GRAM]), set()).add(w)
+        if len(t) >= at + GRAM + half:
+            sides.setdefault((1, key, t[at : at + GRAM + half]), set()).add(w)
+    mixed = np.array(sorted(set().union(*(s for s in sides.values() if len(s) > 1))), np.int64)
+    distinct = list(place)
+    string, at = repeated_starts([distinct[i] for i in mixed], first[mixed]) if len(mixed) else (mixed, mixed)
+    string = mixed[string]
     # A context that an earlier document has too goes whole; the first copy loses what other contexts repeat.
     order = np.argsort(string, kind="stable")
     string, at = string[order], at[order]
@@ -299,16 +314,17 @@ def drop_repeated_passages(docs: DataFrame, name: str) -> DataFrame:
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_contexts(batch.column("text").to_pylist(), batch.column("replies").to_pylist(), buckets))
-            number, key, start, text = zip(*found) if found else ((), (), (), ())
+            number, key, at, start, text = zip(*found) if found else ((), (), (), (), ())
             ids = batch.column("doc_id").take(pa.array(number, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(key, pa.int64()), pa.array(start, pa.int64()), pa.array(text, pa.binary())], names=["doc_id", "anchor", "start", "context"])
+            columns = [pa.array(c, pa.int64()) for c in (key, at, start)]
+            yield pa.RecordBatch.from_arrays([ids, *columns, pa.array(text, pa.binary())], names=["doc_id", "anchor", "at", "start", "context"])
 
     def per_document(rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.col("doc_id").alias("own")).agg(F.collect_list(F.struct("kind", "bucket", "found")).alias("replies"))
 
     asked = texts.join(per_document(replies).hint("shuffle_hash"), F.col("doc_id") == F.col("own")).select("doc_id", "text", "replies")
-    near = asked.mapInArrow(contexts, "doc_id bigint, anchor bigint, start bigint, context binary")
-    near = near.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(4 * buckets)))
+    near = asked.mapInArrow(contexts, "doc_id bigint, anchor bigint, at bigint, start bigint, context binary")
+    near = near.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(16 * buckets)))
     spans = near.groupBy("bucket").applyInArrow(_compare, ddl)
     gone = per_document(replies.filter("kind = 0").unionByName(spans))
     joined = texts.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("own"), "left").select("doc_id", "text", "replies")
