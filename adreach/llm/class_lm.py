@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.llm.words import Words, chunks, mix, scan, utf8
+from adreach.llm.words import Words, chunks, grouped, mix, scan, utf8
 from adreach.session import shared_dir
 from adreach.sources.tables import read_table
 
@@ -202,9 +202,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 classes = np.bincount(np.repeat(np.arange(n), words.counts + 1), part, n)
                 # A row per text, whose key matches no word, and one per rare word of a text.
                 rare = np.flatnonzero(~common)
-                order = rare[np.lexsort((words.hashes[rare], text[rare]))]
-                new = np.ones(len(order), bool)
-                new[1:] = (words.hashes[order][1:] != words.hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
+                order, new = grouped(text[rare], words.hashes[rare])
+                order = rare[order]
                 first = np.flatnonzero(new)
                 times = np.diff(np.append(first, len(order)))
                 at = order[first]

@@ -30,6 +30,7 @@ class TreeEncoder:
         self.pairs = BytePairs(spec)
         self.units: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.decimal = [str(i) for i in range(max(self.pairs.bytes_of) + 1)]
         self.bytes_of = [self.pairs.bytes_of.get(i, b"") for i in range(max(self.pairs.bytes_of) + 1)]
 
     def _learn(self, units: set[str]) -> None:
@@ -89,7 +90,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, name: str, digests: bool = Fal
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
         rows = {
             "n_tokens": [len(ids) for ids in found],
-            "ids_sha256": [sha256(",".join(map(str, ids.tolist())).encode()).hexdigest() for ids in found],
+            "ids_sha256": [sha256(",".join(map(made[0].decimal.__getitem__, ids.tolist())).encode()).hexdigest() for ids in found],
             "decoded_sha256": [sha256(made[0].decode(ids).encode()).hexdigest() for ids in found],
         }
         return pa.StructArray.from_arrays([pa.array(v) for v in rows.values()], names=list(rows))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreach.llm.quality_rules import features, text_stats
-from adreach.llm.words import Words, add_column, chunks, free_name, scan, utf8
+from adreach.llm.words import Words, add_column, chunks, free_name, grouped, scan, utf8
 from adreach.session import shared_dir
 from adreach.sources.tables import read_table
 
@@ -35,11 +35,8 @@ def _plain_words(texts: list[bytes | None]) -> Words:
 def _present(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each different word of each text: the text and the word."""
     text = words.text_of_word()
-    order = np.lexsort((words.hashes, text))
-    text, word = text[order], words.hashes[order]
-    new = np.ones(len(word), bool)
-    new[1:] = (text[1:] != text[:-1]) | (word[1:] != word[:-1])
-    return text[new], word[new]
+    order, new = grouped(text, words.hashes)
+    return text[order[new]], words.hashes[order[new]]
 
 
 def _general(texts: list[bytes | None]) -> np.ndarray:

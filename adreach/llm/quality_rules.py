@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.llm.words import WHITE, add_column, free_name, scan, utf8, windows
+from adreach.llm.words import WHITE, add_column, free_name, grouped, scan, utf8, windows
 from adreach.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -44,11 +44,10 @@ def text_stats(texts: list[bytes | None]) -> dict[str, np.ndarray]:
     found, inside = windows(words, 5)
     text = words.text_of_word()
     at = np.flatnonzero(inside)
-    order = at[np.lexsort((found[at], text[at]))]
-    same = (found[order][1:] == found[order][:-1]) & (text[order][1:] == text[order][:-1])
+    order, new = grouped(text[at], found[at])
     twice = np.zeros(len(words.hashes), bool)
-    twice[order[1:][same]] = True
-    twice[order[:-1][same]] = True
+    twice[at[order[1:][~new[1:]]]] = True
+    twice[at[order[:-1][~new[1:]]]] = True
     covered = twice.copy()
     for k in range(1, 5):
         covered[k:] |= twice[:-k]

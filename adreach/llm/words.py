@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -95,6 +95,15 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out, text[:n] == text[size - 1 : size - 1 + n]
 
 
+def grouped(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order with equal hashes of one text side by side, and where a new hash or text begins in it."""
+    order = np.argsort(text.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20))
+    text, hashes = text[order], hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    return order, new
+
+
 def chunks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``CHUNK_BYTES``; a longer text is a range of its own."""
     lo = size = 0
