@@ -203,6 +203,9 @@ def parse_delivery_start(c: Column | str) -> Column:
         F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")),
         F.try_to_timestamp(utc, F.lit("yyyy-MM-dd'T'HH:mm:ss Z")),
         F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ss Z")),
+        F.try_to_timestamp(s, F.lit("yyyy-MM-dd['T'][ ]HH:mm[:ss][.SSSSSS][ ]XXX")),
+        F.try_to_timestamp(s, F.lit("yyyy-MM-dd['T'][ ]HH:mm[:ss][.SSSSSS][ ]Z")),
+        F.try_to_timestamp(utc, F.lit("yyyy-MM-dd['T'][ ]HH:mm[:ss][.SSSSSS] Z")),
         F.try_to_timestamp(utc, F.lit("M/d/yyyy Z")),
     )
 

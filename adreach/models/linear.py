@@ -61,13 +61,6 @@ def _fit(train: DataFrame, features_col: str, label_col: str, reg: float, enet:
     return FittedLinear(model, mean, model.summary.totalIterations)
 
 
-def fit_ridge(train: DataFrame, features_col: str = "features", label_col: str = "label", alpha: float = 1.0,
-              max_iter: int = MAX_ITER, tol: float = TOL) -> FittedLinear:
-    """Minimise ``RSS + alpha * |w|^2`` with a free intercept, features unscaled."""
-    m = label_moments(train, label_col)
-    return _fit(train, features_col, label_col, lambda n, s: alpha * s / n, 0.0, max_iter, tol, m)
-
-
 def fit_lasso(train: DataFrame, features_col: str = "features", label_col: str = "label", alpha: float = 0.001,
               max_iter: int = MAX_ITER, tol: float = TOL) -> FittedLinear:
     """Minimise ``(1/2n) RSS + alpha * |w|_1``."""

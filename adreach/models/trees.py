@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Early stopping switches on above this many training rows when left on "auto".
-EARLY_STOPPING_MIN_ROWS = 10_000
-HOLDOUT = "_holdout"
 
 
 def fit_boosted_trees(
@@ -18,33 +12,18 @@ def fit_boosted_trees(
     label_col: str = "label",
     rounds: int = 200,
     learning_rate: float = 0.05,
-    max_depth: int = 5,
+    max_depth: int = 4,
     max_bins: int = 255,
     min_leaf: int = 20,
     seed: int = 42,
-    early_stopping: bool | str = "auto",
-    validation_fraction: float = 0.1,
-    n_rows: int | None = None,
 ) -> GBTRegressionModel:
-    """200 rounds at learning rate 0.05; depth 5 allows up to 32 leaves, 255 bins per feature,
-    at least 20 rows per leaf. Each round is a few distributed histogram aggregations.
+    """Fit all rounds on all rows, whatever their number.
 
-    With early stopping (``"auto"``: more than 10,000 training rows) a seeded random
-    tenth of the rows is held out and boosting stops once the held-out error stops
-    improving.
+    Depth 4 allows up to 16 leaves; 255 bins per feature, at least 20 rows per leaf.
+    Each round is a few distributed histogram aggregations.
     """
-    if early_stopping == "auto":
-        rows = n_rows if n_rows is not None else train.count()
-        early_stopping = rows > EARLY_STOPPING_MIN_ROWS
-    settings = dict(
+    return GBTRegressor(
         featuresCol=features_col, labelCol=label_col, maxIter=rounds, stepSize=learning_rate, maxDepth=max_depth,
         maxBins=max_bins, minInstancesPerNode=min_leaf, seed=seed, lossType="squared", subsamplingRate=1.0,
         featureSubsetStrategy="all", cacheNodeIds=True, checkpointInterval=10,
-    )
-    if not early_stopping:
-        return GBTRegressor(**settings).fit(train)
-    marked = train.withColumn(HOLDOUT, F.rand(seed) < validation_fraction).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return GBTRegressor(**settings, validationIndicatorCol=HOLDOUT, validationTol=1e-4).fit(marked)
-    finally:
-        marked.unpersist()
+    ).fit(train)

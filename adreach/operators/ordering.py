@@ -1,7 +1,7 @@
 """Positions and running totals in a global order without a single-task window.
 
-Rows are range-partitioned by the order columns; each range partition is
-numbered locally, and per-partition counts (one small row per partition, so a
+Rows are range-partitioned by the order columns and stored with their partition,
+since a second shuffle would draw other boundaries; each partition is numbered locally, and per-partition counts (one small row per partition, so a
 broadcast bounded by the partition count) give each partition's offset.
 """
 
@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adreach.session import shared_dir
+
 
 def _ranged(df: DataFrame, order: list[Column], parts: int | None) -> DataFrame:
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(max(1, n), *order).withColumn("_part", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(max(1, n), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
 
 
 def positions(df: DataFrame, order: list[Column], out: str = "pos", parts: int | None = None) -> DataFrame:

@@ -42,14 +42,10 @@ TRAIN, VAL, TEST = "train", "val", "test"
 
 
 def find_column(columns: list[str], aliases: tuple[str, ...]) -> str | None:
-    """First alias present in ``columns`` ignoring case; of names equal but for case, the later wins."""
-    by_lower: dict[str, str] = {}
-    for name in columns:
-        by_lower[name.lower()] = name
-    for alias in aliases:
-        if alias.lower() in by_lower:
-            return by_lower[alias.lower()]
-    return None
+    """The column with the best-ranked alias as its name, ignoring case; of equal names the last."""
+    ranks = [alias.lower() for alias in aliases]
+    named = [(ranks.index(c.lower()), -place, c) for place, c in enumerate(columns) if c.lower() in ranks]
+    return min(named)[2] if named else None
 
 
 def resolve_roles(df: DataFrame) -> dict[str, str | None]:

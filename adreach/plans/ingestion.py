@@ -214,8 +214,3 @@ def top_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serialise_nested_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serialise_nested(ad_log(spark, data_dir))
-
-
-def convert_log_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat ad table of the stored log (one row per log row, repeats kept)."""
-    return normalise_api_records(ad_log(spark, data_dir)).select(F.col("*"))

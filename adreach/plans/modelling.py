@@ -87,7 +87,7 @@ def tfidf_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the assembled vector: TF-IDF block, five statistics, top-sponsor flag."""
     exp = _experiment(spark, data_dir)
-    cfg = replace(ex.WIDE, blocks=("tfidf", "stats", "flag"))
+    cfg = replace(ex.BASELINE, blocks=("tfidf", "stats", "flag"))
     feats, _ = exp.assembled(cfg)
     model = exp.fit_tfidf(cfg)
     tfidf_long = model.weights(term_counts(exp.docs(cfg.text), "row_no", "terms"), "row_no").select(
@@ -151,13 +151,17 @@ def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- recorded runs -------------------------------------------------------------------
 
 
-def _baseline(spark: SparkSession, exp: ex.Experiment) -> tuple[dict, DataFrame]:
+def _baseline(spark: SparkSession, exp: ex.Experiment, prepared: DataFrame) -> tuple[dict, DataFrame]:
     """Fit and score the frozen baseline; write its record and its prediction table."""
     record, preds = exp.run_linear(ex.BASELINE)
     save_runs(spark, {"baseline": record})
-    table = preds.select("row_no", "text", "sponsor", F.col("label").alias("log_impressions_mid"), "prediction")
-    table.write.mode("overwrite").parquet(work_path(spark, "predictions"))
-    return record, preds
+    known = prepared.filter(F.col("split") == VAL).select("row_no", "state", "impressions_mid")
+    table = preds.join(known, "row_no").select(
+        "row_no", "text", "sponsor", "state", "impressions_mid", F.col("label").alias("log_impressions_mid"), "prediction"
+    )
+    path = work_path(spark, "predictions")
+    table.write.parquet(path)
+    return record, spark.read.parquet(path)
 
 
 def _record_frame(spark: SparkSession, record: dict) -> DataFrame:
@@ -167,24 +171,20 @@ def _record_frame(spark: SparkSession, record: dict) -> DataFrame:
 
 def run_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     exp = _experiment(spark, data_dir)
-    record, _ = _baseline(spark, exp)
+    record, _ = _baseline(spark, exp, modelling_table(spark, data_dir))
     return _record_frame(spark, record)
 
 
 def prediction_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     exp = _experiment(spark, data_dir)
-    _, preds = _baseline(spark, exp)
-    val = modelling_table(spark, data_dir, (VAL,)).select("row_no", "state", "impressions_mid")
-    return preds.join(val, "row_no").select(
-        "row_no", "text", "sponsor", "state", "impressions_mid", F.col("label").alias("log_impressions_mid"), "prediction"
-    )
+    return _baseline(spark, exp, modelling_table(spark, data_dir))[1]
 
 
 def baseline_from_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the export (stored by split), then run and record the baseline on it."""
     table, _ = stored_prepared(spark, data_dir)
     exp = ex.Experiment(table)
-    record, _ = _baseline(spark, exp)
+    record, _ = _baseline(spark, exp, table)
     return _record_frame(spark, record).select("spearman", "rmse", "n_train", "n_val", "model", "tfidf_max_features")
 
 

@@ -44,8 +44,10 @@ _STORED: dict[tuple, str] = {}
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    files = spark.read.parquet(f"{data_dir.rstrip('/')}/ads_export.parquet").inputFiles()
-    return (id(spark.sparkContext), data_dir.rstrip("/"), tuple(sorted(files)))
+    """The export's path with the number, size and times of its files, so that a replaced export is prepared anew."""
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/ads_export.parquet")
+    times = [f(F.unix_micros("modificationTime")) for f in (F.min, F.max, F.bit_xor)]
+    return (id(spark.sparkContext), data_dir.rstrip("/"), *files.agg(F.count("length"), F.sum("length"), *times).first())
 
 
 def modelling_table(spark: SparkSession, data_dir: str, splits: tuple[str, ...] | None = None) -> DataFrame:

@@ -42,3 +42,14 @@ def read_ads_csv(spark: SparkSession, path: str, null_markers: Iterable[str] = (
         return c.alias(name)
 
     return raw.select(*[cleaned(n) for n in header])
+
+
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered advertiser report, all columns as text, headers trimmed.
+
+    Lines with more filled fields than the header are skipped; shorter ones end in nulls.
+    """
+    options = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+    names = [c.strip() for c in spark.read.options(**options).csv(path).columns]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_beyond"]])
+    return spark.read.options(**options).schema(schema).csv(path).filter("_beyond IS NULL").drop("_beyond")

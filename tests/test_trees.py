@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from adreach.models.trees import fit_boosted_trees
 
 
-def test_boosting_with_early_stopping_beats_the_mean(spark):
+def test_all_rounds_run_on_all_rows_and_beat_the_mean(spark):
     rng = np.random.default_rng(5)
-    x = rng.random((400, 3))
-    y = 3.0 * (x[:, 0] > 0.5) + x[:, 1] + rng.normal(0, 0.1, 400)
+    x = rng.random((10_500, 3))
+    y = 3.0 * (x[:, 0] > 0.5) + x[:, 1] + rng.normal(0, 0.1, 10_500)
     df = spark.createDataFrame([(Vectors.dense(a.tolist()), float(b)) for a, b in zip(x, y)], ["features", "label"])
-    model = fit_boosted_trees(df, rounds=30, learning_rate=0.3, min_leaf=5, early_stopping=True)
-    assert 1 <= model.getNumTrees <= 30
+    model = fit_boosted_trees(df, rounds=6, learning_rate=0.3, min_leaf=5)
+    assert model.getNumTrees == 6
+    assert all(tree.toDebugString.count("Predict") <= 31 for tree in model.trees)
     scored = model.transform(df).agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("rmse")).first()
     assert scored["rmse"] < 0.5 * float(np.std(y))
