@@ -27,6 +27,9 @@ from adreach.sources.tables import read_table
 SIZE = 5
 PERCENT = 75
 BLOCK_DOCS = 1000
+# N-grams are counted in buckets that grow in number, not in size, with the documents.
+BUCKET_DOCS = 10_000
+MIN_BUCKETS = 24
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SIZE) -> list[np.ndarray]:
@@ -53,7 +56,7 @@ def set_summaries(docs: DataFrame, size: int = SIZE) -> DataFrame:
     N-grams travel as packed arrays of 32 bits, which with their bucket tell them apart but for
     about one in a thousand; those only count as shared. Rows that repeat a doc_id count one by one.
     """
-    buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(MIN_BUCKETS, docs.count() // BUCKET_DOCS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
