@@ -30,19 +30,23 @@ from adreach.sources.tables import read_table
 SPAN = 50
 GRAM = 24
 REACH = SPAN - GRAM
-PIECE = 128
+PIECE_BITS = 7
+# Symbols that each round of refinement adds; SPAN is a multiple of it.
+STEP = 5
 SHARD_BYTES = 4 << 20
 REPORT_DDL = "struct<n_bytes:bigint,kept:binary,spans:array<struct<start:bigint,end:bigint>>>"
 
 
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
 def _rolling(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the 16 and of the ``GRAM`` bytes from each byte on."""
-    h = mix(data.astype(np.uint64) + np.uint64(1))
-    parts = {1: h}
+    """Hashes of the 16 and of the ``GRAM`` bytes from each byte on; the high bits are the well-spread ones."""
+    h = _BYTES[data]
     for n in (1, 2, 4, 8):
+        half = h
         h = h[:-n] * np.uint64(0x9E3779B97F4A7C15 + 2 * n) + h[n:]
-        parts[2 * n] = h
-    return mix(h), mix(h[: len(data) - GRAM + 1] * np.uint64(0xC2B2AE3D27D4EB4F) + parts[GRAM - 16][16 : len(data) - GRAM + 17], 5)
+    return h, h[: len(data) - GRAM + 1] * np.uint64(0xC2B2AE3D27D4EB4F) + half[GRAM - 8 : len(data) - 7]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -63,12 +67,13 @@ class Pieces:
     def __init__(self, text: bytes):
         self.text, self.starts = text, len(text) - SPAN + 1
         cut, gram = _rolling(np.frombuffer(text, np.uint8))
-        at = np.flatnonzero(cut[: self.starts] % np.uint64(PIECE) == 0)
+        at = np.flatnonzero(cut[: self.starts] >> np.uint64(64 - PIECE_BITS) == 0)
         self.cuts = np.concatenate([[0], at[at > 0], [self.starts]])
-        least = _sliding(gram, REACH + 1, np.minimum)
-        room = np.zeros(REACH, np.uint64)
-        self.anchors = np.flatnonzero(_sliding(np.concatenate([room, least, room]), REACH + 1, np.maximum) == gram)
-        self.hashes = gram[self.anchors]
+        rank = (gram >> np.uint64(32)).astype(np.uint32)
+        least = np.zeros(self.starts + 2 * REACH, np.uint32)
+        least[REACH:-REACH] = _sliding(rank, REACH + 1, np.minimum)
+        self.anchors = np.flatnonzero(_sliding(least, REACH + 1, np.maximum) == rank)
+        self.hashes = mix(gram[self.anchors])
 
     def digests(self) -> np.ndarray:
         """A 128-bit digest of each piece with the bytes its last span reaches, as two numbers."""
@@ -86,20 +91,20 @@ class Pieces:
 
 
 def _describe(docs: DataFrame, buckets: int) -> DataFrame:
-    """Packed digests (kind 0) and anchors (kind 1) of all texts by bucket, with the documents they come from."""
-    schema = pa.schema([("kind", pa.int32()), ("bucket", pa.int64()), ("docs", pa.binary()), ("counts", pa.binary()), ("a", pa.binary()), ("b", pa.binary())])
+    """Packed digests (kind 0) and anchors (kind 1) of all texts by bucket, with the rows they come from."""
+    schema = pa.schema([("kind", pa.int32()), ("bucket", pa.int64()), ("rows", pa.binary()), ("counts", pa.binary()), ("a", pa.binary()), ("b", pa.binary())])
 
-    def rows(kind: int, docs: np.ndarray, owner: np.ndarray, bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[dict]:
-        order = np.argsort(bucket * (len(docs) + 1) + owner, kind="stable")
+    def packed(kind: int, rows: np.ndarray, owner: np.ndarray, bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[dict]:
+        order = np.argsort(bucket * (len(rows) + 1) + owner, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             mine = order[cuts[k] : cuts[k + 1]]
             held, counts = np.unique(owner[mine], return_counts=True)
-            yield {"kind": kind, "bucket": int(k), "docs": docs[held].tobytes(), "counts": counts.astype(np.uint32).tobytes(), "a": a[mine].tobytes(), "b": b[mine].tobytes()}
+            yield {"kind": kind, "bucket": int(k), "rows": rows[held].tobytes(), "counts": counts.astype(np.uint32).tobytes(), "a": a[mine].tobytes(), "b": b[mine].tobytes()}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()
+            ids, texts = np.stack([batch.column("doc_id").to_numpy(), batch.column("row").to_numpy()], axis=1), batch.column("text").to_pylist()
             for lo in range(0, len(texts), 2000):
                 digests, pieces, anchors, tags = [], [], [], []
                 for text in texts[lo : lo + 2000]:
@@ -107,72 +112,64 @@ def _describe(docs: DataFrame, buckets: int) -> DataFrame:
                     keys = piece.digests()
                     anchor, place = piece.places()
                     digests.append(keys)
-                    pieces.append(np.arange(len(keys), dtype=np.uint32))
+                    pieces.append(np.stack([piece.cuts[:-1], piece.cuts[1:]], axis=1).astype(np.uint32))
                     anchors.append(piece.hashes)
                     # The pieces round an anchor; where they are the same, so are all spans round it.
                     tags.append(np.add.reduceat(mix(keys[place, 0]), np.flatnonzero(np.diff(anchor, prepend=-1))).astype(np.uint32))
                 owner = [np.repeat(np.arange(len(x)), list(map(len, x))) for x in (digests, anchors)]
                 keys, hashes = np.concatenate(digests), np.concatenate(anchors)
                 mine = ids[lo : lo + 2000]
-                out = [*rows(0, mine, owner[0], (keys[:, 0] % np.uint64(buckets)).astype(np.int64), keys, np.concatenate(pieces))]
-                out += rows(1, mine, owner[1], ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32), np.concatenate(tags))
+                out = [*packed(0, mine, owner[0], (keys[:, 0] % np.uint64(buckets)).astype(np.int64), keys, np.concatenate(pieces))]
+                out += packed(1, mine, owner[1], ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32), np.concatenate(tags))
                 yield pa.RecordBatch.from_pylist(out, schema)
 
-    return docs.mapInArrow(describe, "kind int, bucket bigint, docs binary, counts binary, a binary, b binary")
+    return docs.mapInArrow(describe, "kind int, bucket bigint, rows binary, counts binary, a binary, b binary")
+
+
+def _by_row(kind: int, rows: np.ndarray, values: np.ndarray) -> pa.Table:
+    """``values`` packed per row of the documents; ``rows`` has the doc_id and text hash for each."""
+    order = np.lexsort((rows[:, 1], rows[:, 0]))
+    rows, values = rows[order], values[order]
+    first = np.flatnonzero(np.concatenate([[len(rows) > 0], (rows[1:] != rows[:-1]).any(axis=1)])[: len(rows)])
+    found = [v.tobytes() for v in np.split(values, first[1:])] if len(first) else []
+    return pa.table({"doc_id": rows[first, 0], "row": rows[first, 1], "kind": pa.array([kind] * len(first), pa.int32()), "found": pa.array(found, pa.binary())})
 
 
 def _resolve(table: pa.Table) -> pa.Table:
-    """Per document the pieces that an earlier document has, or the anchors that different pieces share."""
-    kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
-    docs, counts, b = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("counts", np.uint32), ("b", np.uint32)))
-    doc = np.repeat(docs, counts)
-    a = b"".join(table.column("a").to_pylist())
+    """Per row the starts in pieces that an earlier document has, or the anchors that different pieces share."""
+    kind = table.column("kind")[0].as_py()
+    rows, counts, a, b = (b"".join(table.column(c).to_pylist()) for c in ("rows", "counts", "a", "b"))
+    row = np.repeat(np.frombuffer(rows, np.int64).reshape(-1, 2), np.frombuffer(counts, np.uint32), axis=0)
     if kind == 0:
-        keys = np.frombuffer(a, np.uint64).reshape(-1, 2)
+        keys, doc = np.frombuffer(a, np.uint64).reshape(-1, 2), row[:, 0]
         order = np.lexsort((doc, keys[:, 1], keys[:, 0]))
         new = np.ones(len(order), bool)
         new[1:] = (keys[order][1:] != keys[order][:-1]).any(axis=1)
         first = doc[order][new][np.cumsum(new) - 1]
-        found = np.sort(order[first < doc[order]])
-        values = b[found]
-    else:
-        prints = np.frombuffer(a, np.uint32)
-        both = np.unique(prints.astype(np.uint64) << np.uint64(32) | b) >> np.uint64(32)
-        shared = np.unique(both[1:][both[1:] == both[:-1]]).astype(np.uint32)
-        found = np.flatnonzero(np.isin(prints, shared))
-        values = prints[found]
-    cuts = np.flatnonzero(np.diff(doc[found])) + 1
-    parts = np.split(values, cuts) if len(found) else []
-    return pa.table({
-        "doc_id": pa.array(doc[found][np.concatenate([[0], cuts])] if len(found) else [], pa.int64()), "kind": pa.array([kind] * len(parts), pa.int32()),
-        "bucket": pa.array([bucket] * len(parts), pa.int64()), "found": pa.array([p.tobytes() for p in parts], pa.binary()),
-    })
-
-
-def _contexts(texts: list[bytes], replies: list[list[dict]], buckets: int) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Number of the text, anchor, its place in the context, first byte and bytes of each context that is still to be compared."""
-    for number, (text, reply) in enumerate(zip(texts, replies)):
-        shared = [np.frombuffer(r["found"], np.uint32) + (np.uint64(r["bucket"]) << np.uint64(32)) for r in reply if r["kind"] == 1]
-        if not shared:
-            continue
-        piece = Pieces(text)
-        seen = np.zeros(len(piece.cuts), bool)
-        for r in reply:
-            if r["kind"] == 0:
-                seen[np.frombuffer(r["found"], np.uint32)] = True
-        anchor, place = piece.places()
-        hashes = piece.hashes[anchor]
-        known = (hashes & np.uint64(0xFFFFFFFF)) + ((hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32))
-        at = np.flatnonzero(~seen[place] & np.isin(known, np.concatenate(shared)))
-        where = piece.anchors[anchor[at]]
-        low = np.maximum(piece.cuts[place[at]], where - REACH)
-        high = np.minimum(piece.cuts[place[at] + 1] - 1, where) + SPAN
-        for key, anchor, a, b in zip(hashes[at].view(np.int64).tolist(), where.tolist(), low.tolist(), high.tolist()):
-            yield number, key, anchor - a, a, text[a:b]
+        found = order[first < doc[order]]
+        return _by_row(kind, row[found], np.frombuffer(b, np.uint32).reshape(-1, 2)[found])
+    prints = np.frombuffer(a, np.uint32)
+    both = np.unique(prints.astype(np.uint64) << np.uint64(32) | np.frombuffer(b, np.uint32)) >> np.uint64(32)
+    found = np.flatnonzero(np.isin(prints, both[1:][both[1:] == both[:-1]].astype(np.uint32)))
+    return _by_row(kind, row[found], prints[found])
+
+
+def _contexts(text: bytes, gone: list[bytes], shared: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
+    """Anchor, its place in the context, first byte and bytes of each context of ``text`` that is still to be compared."""
+    piece = Pieces(text)
+    seen = np.zeros(len(piece.cuts), bool)
+    seen[np.searchsorted(piece.cuts, np.frombuffer(b"".join(gone), np.uint32)[::2])] = True
+    anchor, place = piece.places()
+    at = np.flatnonzero(~seen[place] & np.isin(piece.hashes.astype(np.uint32), np.frombuffer(b"".join(shared), np.uint32))[anchor])
+    where = piece.anchors[anchor[at]]
+    low = np.maximum(piece.cuts[place[at]], where - REACH)
+    high = np.minimum(piece.cuts[place[at] + 1] - 1, where) + SPAN
+    for key, offset, a, b in zip(piece.hashes[anchor[at]].view(np.int64).tolist(), (where - low).tolist(), low.tolist(), high.tolist()):
+        yield key, offset, a, text[a:b]
 
 
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``text`` (symbols below 512) in the order of their first ``SPAN`` symbols or more, and the two symbols before each."""
+    """Suffixes of ``text`` (symbols below 512) in the order of their first ``SPAN`` symbols or more, and the ``STEP`` symbols before each."""
     padded = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.uint64)
     key = np.zeros(len(text), np.uint64)
     for k in range(7):
@@ -181,21 +178,31 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while True:
         order = np.argsort(key)
         if depth >= SPAN:
-            return order, text[order - 2].astype(np.int64) << 9 | text[order - 1]
+            before = np.zeros(len(text), np.int64)
+            for k in range(STEP, 0, -1):
+                before = before << 9 | text.take(order - k, mode="wrap")
+            return order, before
         rank = np.zeros(len(text), np.uint64)
         rank[order[1:]] = np.cumsum(key[order][1:] != key[order][:-1])
         key = rank << np.uint64(32) | np.append(rank[depth:], np.zeros(min(depth, len(rank)), np.uint64))
         depth *= 2
 
 
-def merge_transforms(shards: list[np.ndarray], rounds: int = SPAN // 2) -> tuple[np.ndarray, np.ndarray]:
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable order of numbers below 2^32; 16 bits at a time, which numpy sorts by counting."""
+    order = np.argsort(values.astype(np.uint16), kind="stable")
+    if len(values) > 65536:
+        order = order[np.argsort((values[order] >> 16).astype(np.uint16), kind="stable")]
+    return order
+
+
+def merge_transforms(shards: list[np.ndarray], rounds: int = SPAN // STEP) -> tuple[np.ndarray, np.ndarray]:
     """Interleave transformed shards: the shard of each merged row and its interval.
 
-    ``shards`` hold the two symbols before each row. Each round puts rows in the order of two more
-    symbols; rows of one interval agree in all the symbols compared.
+    ``shards`` hold the ``STEP`` symbols before each row. Each round puts rows in the order of so many
+    more symbols; rows of one interval agree in all the symbols compared.
     """
     symbols = np.unique(np.concatenate(shards), return_inverse=True)[1]
-    symbols = symbols.astype(np.uint16 if len(symbols) == 0 or symbols.max() < 65536 else np.int64)
     source = np.repeat(np.arange(len(shards), dtype=np.uint16), list(map(len, shards)))
     interval = np.zeros(len(source), np.int64)
     parts = np.split(symbols, np.cumsum(list(map(len, shards)))[:-1])
@@ -203,7 +210,7 @@ def merge_transforms(shards: list[np.ndarray], rounds: int = SPAN // 2) -> tuple
         before = np.empty_like(symbols)
         for shard, part in enumerate(parts):
             before[source == shard] = part
-        order = np.argsort(before, kind="stable")
+        order = _stable_order(before)
         symbol, old = before[order], interval[order]
         new = np.zeros(len(order), np.int64)
         np.cumsum((symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1]), out=new[1:])
@@ -244,56 +251,71 @@ def repeated_starts(strings: list[bytes], docs: np.ndarray, shard_bytes: int = S
     return string[later], start[later]
 
 
+def _may_match(strings: list[bytes], which: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Numbers of the ``strings`` that can share a span with another one; string ``which`` has an anchor ``at``.
+
+    A span round an anchor reaches half of what it lacks to one side at least, so both strings have that much in common.
+    """
+    half = REACH // 2
+    lengths = np.array([len(s) for s in strings])
+    data = _BYTES[np.frombuffer(b"".join(strings), np.uint8)]
+    start = (np.cumsum(lengths) - lengths)[which] + at
+    left, right = at >= half, at + GRAM + half <= lengths[which]
+    start, owner = np.concatenate([start[left] - half, start[right]]), np.concatenate([which[left], which[right]])
+    side = np.zeros(len(start), np.uint64)
+    side[: np.count_nonzero(left)] = 1
+    for k in range(GRAM + half):
+        side = side * np.uint64(0x9E3779B97F4A7C15) + data[start + k]
+    order = np.lexsort((owner, side))
+    side, owner = side[order], owner[order]
+    first = np.flatnonzero(np.concatenate([[True], side[1:] != side[:-1]])[: len(side)])
+    size = np.diff(np.append(first, len(side)))
+    return np.unique(owner[np.repeat(owner[first] != owner[first + size - 1], size)])
+
+
 def _compare(table: pa.Table) -> pa.Table:
-    """The spans to remove among the contexts of one bucket, packed per document."""
-    docs, starts = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+    """The starts of spans to remove among the contexts of one bucket, packed per row of the documents."""
+    docs, row, starts, at = (table.column(c).to_numpy() for c in ("doc_id", "row", "start", "at"))
     texts = table.column("context").to_pylist()
     place = {t: i for i, t in enumerate(dict.fromkeys(texts))}
     which = np.array([place[t] for t in texts])
     first = np.full(len(place), np.iinfo(np.int64).max)
     np.minimum.at(first, which, docs)
-    # A span round an anchor reaches half of what it lacks to one side at least: contexts that share that much
-    # with no different one can't share a span.
-    half = REACH // 2
-    sides: dict[tuple[int, int, bytes], set[int]] = {}
-    for key, at, t, w in zip(table.column("anchor").to_pylist(), table.column("at").to_pylist(), texts, which.tolist()):
-        if at >= half:
-            sides.setdefault((0, key, t[at - half : at + GRAM]), set()).add(w)
-        if len(t) >= at + GRAM + half:
-            sides.setdefault((1, key, t[at : at + GRAM + half]), set()).add(w)
-    mixed = np.array(sorted(set().union(*(s for s in sides.values() if len(s) > 1))), np.int64)
     distinct = list(place)
-    string, at = repeated_starts([distinct[i] for i in mixed], first[mixed]) if len(mixed) else (mixed, mixed)
-    string = mixed[string]
+    mixed = _may_match(distinct, which, at)
+    string, place_in = repeated_starts([distinct[i] for i in mixed], first[mixed]) if len(mixed) else (mixed, mixed)
+    order = np.lexsort((place_in, string))
+    string, place_in = mixed[string[order]], place_in[order]
+    new = np.ones(len(string), bool)
+    new[1:] = (string[1:] != string[:-1]) | (place_in[1:] != place_in[:-1] + 1)
+    run, last = string[new], np.append(new[1:], True)[: len(new)]
+    low, high = place_in[new], place_in[last] + 1
     # A context that an earlier document has too goes whole; the first copy loses what other contexts repeat.
-    order = np.argsort(string, kind="stable")
-    string, at = string[order], at[order]
-    low, high = np.searchsorted(string, which), np.searchsorted(string, which, "right")
-    spans = [np.arange(len(t) - SPAN + 1) if first[w] < d else at[a:b] for t, w, d, a, b in zip(texts, which, docs, low, high)]
-    kept = [i for i, s in enumerate(spans) if len(s)]
-    return pa.table({
-        "doc_id": pa.array(docs[kept], pa.int64()), "kind": pa.array([2] * len(kept), pa.int32()), "bucket": pa.array([0] * len(kept), pa.int64()),
-        "found": pa.array([(spans[i] + starts[i]).astype(np.int64).tobytes() for i in kept], pa.binary()),
-    })
-
-
-def _report(text: bytes | None, reply: list[dict] | None) -> dict:
+    whole = np.flatnonzero(first[which] < docs)
+    part = np.flatnonzero(first[which] == docs)
+    begin = np.searchsorted(run, which[part])
+    count = np.searchsorted(run, which[part], "right") - begin
+    part = np.repeat(part, count)
+    of = np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
+    lengths = np.array([len(t) for t in distinct])
+    lows = np.concatenate([starts[whole], starts[part] + low[of]])
+    highs = np.concatenate([starts[whole] + lengths[which[whole]] - SPAN + 1, starts[part] + high[of]])
+    owner = np.concatenate([whole, part])
+    return _by_row(0, np.stack([docs[owner], row[owner]], axis=1), np.stack([lows, highs], axis=1).astype(np.uint32))
+
+
+def _report(text: bytes | None, gone: list[bytes] | None) -> dict:
+    """What stays of ``text`` when all spans go whose first bytes are in ``gone``, packed ranges."""
     text = text or b""
-    gone = np.zeros(len(text) + 1, np.int64)
-    if reply:
-        starts = [np.frombuffer(r["found"], np.int64) for r in reply if r["kind"] == 2]
-        seen = [np.frombuffer(r["found"], np.uint32) for r in reply if r["kind"] == 0]
-        if seen:
-            cuts = Pieces(text).cuts
-            starts += [np.arange(cuts[p], cuts[p + 1]) for p in np.concatenate(seen)]
-        if starts:
-            at = np.unique(np.concatenate(starts))
-            gone[at] += 1
-            gone[at + SPAN] -= 1
-    covered = np.cumsum(gone)[:-1] > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
-    kept = np.frombuffer(text, np.uint8)[~covered].tobytes() if len(edges) else text
-    return {"n_bytes": len(text), "kept": kept, "spans": [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]}
+    if not gone:
+        return {"n_bytes": len(text), "kept": text, "spans": []}
+    ranges = np.frombuffer(b"".join(gone), np.uint32).reshape(-1, 2).astype(np.int64)
+    ranges = ranges[np.argsort(ranges[:, 0])]
+    reach = np.maximum.accumulate(ranges[:, 1]) + SPAN - 1
+    new = np.flatnonzero(ranges[1:, 0] > reach[:-1]) + 1
+    low, high = ranges[np.concatenate([[0], new]), 0].tolist(), reach[np.append(new - 1, -1)].tolist()
+    kept = b"".join(text[a:b] for a, b in zip([0, *high], [*low, len(text)]))
+    return {"n_bytes": len(text), "kept": kept, "spans": [{"start": a, "end": b} for a, b in zip(low, high)]}
 
 
 def drop_repeated_passages(docs: DataFrame, name: str) -> DataFrame:
@@ -305,30 +327,30 @@ def drop_repeated_passages(docs: DataFrame, name: str) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    docs = docs.select("doc_id", "text")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).withColumn("row", F.xxhash64("text"))
     long = texts.filter(F.col("doc_id").isNotNull() & (F.length("text") >= SPAN))
-    ddl = "doc_id bigint, kind int, bucket bigint, found binary"
+    ddl = "doc_id bigint, row bigint, kind int, found binary"
     replies = _describe(long, buckets).groupBy("kind", "bucket").applyInArrow(_resolve, ddl).checkpoint()
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_contexts(batch.column("text").to_pylist(), batch.column("replies").to_pylist(), buckets))
-            number, key, at, start, text = zip(*found) if found else ((), (), (), (), ())
-            ids = batch.column("doc_id").take(pa.array(number, pa.int64()))
-            columns = [pa.array(c, pa.int64()) for c in (key, at, start)]
-            yield pa.RecordBatch.from_arrays([ids, *columns, pa.array(text, pa.binary())], names=["doc_id", "anchor", "at", "start", "context"])
-
-    def per_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.col("doc_id").alias("own")).agg(F.collect_list(F.struct("kind", "bucket", "found")).alias("replies"))
-
-    asked = texts.join(per_document(replies).hint("shuffle_hash"), F.col("doc_id") == F.col("own")).select("doc_id", "text", "replies")
-    near = asked.mapInArrow(contexts, "doc_id bigint, anchor bigint, at bigint, start bigint, context binary")
-    near = near.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(16 * buckets)))
+            texts, gone, shared = (batch.column(c).to_pylist() for c in ("text", "gone", "shared"))
+            found = [(i, *c) for i, reply in enumerate(zip(texts, gone, shared)) for c in _contexts(*reply)]
+            number, *values, context = zip(*found) if found else ((), (), (), (), ())
+            number = pa.array(number, pa.int64())
+            columns = [batch.column("doc_id").take(number), batch.column("row").take(number), *(pa.array(v, pa.int64()) for v in values)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(context, pa.binary())], names=["doc_id", "row", "anchor", "at", "start", "context"])
+
+    def per_row(rows: DataFrame) -> DataFrame:
+        gone, shared = (F.collect_list(F.when(F.col("kind") == k, F.col("found"))) for k in (0, 1))
+        return rows.groupBy("doc_id", "row").agg(gone.alias("gone"), shared.alias("shared")).hint("shuffle_hash")
+
+    asked = texts.join(per_row(replies).filter(F.size("shared") > 0), ["doc_id", "row"])
+    near = asked.mapInArrow(contexts, "doc_id bigint, row bigint, anchor bigint, at bigint, start bigint, context binary")
+    near = near.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(16 * buckets))).drop("anchor")
     spans = near.groupBy("bucket").applyInArrow(_compare, ddl)
-    gone = per_document(replies.filter("kind = 0").unionByName(spans))
-    joined = texts.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("own"), "left").select("doc_id", "text", "replies")
-    out = add_column(joined, [F.col("text"), F.col("replies")], name, REPORT_DDL, lambda t, r: pa.array([_report(*x) for x in zip(t, r)], _REPORT))
+    joined = texts.join(per_row(replies.filter("kind = 0").unionByName(spans)), ["doc_id", "row"], "left").select("doc_id", "text", "gone")
+    out = add_column(joined, [F.col("text"), F.col("gone")], name, REPORT_DDL, lambda t, g: pa.array([_report(*x) for x in zip(t, g)], _REPORT))
     return out.withColumn("text", F.col("text").cast("string"))
 
 
