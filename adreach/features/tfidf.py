@@ -2,7 +2,7 @@
 
 * Vocabulary: document frequency within ``[min_df, max_df * n]``, then the
   ``max_features`` terms with the largest total count (ties by term), indexed in
-  ascending term order. Computed with two aggregations over exploded terms; only
+  ascending term order. Terms are counted within each row, then summed by term; only
   the kept vocabulary (at most ``max_features`` terms) reaches the driver.
 * IDF: ``ln((1 + n) / (1 + df)) + 1``.
 * Weights: raw count times IDF, each row scaled to unit length; unknown terms ignored.
@@ -19,19 +19,30 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adreach.functions.parsing import let
 from adreach.operators.ordering import positions
 
 # Vocabularies up to this many terms are broadcast to the long-form join.
 BROADCAST_VOCAB_LIMIT = 200_000
 
 
+def _counted(terms: Column) -> Column:
+    """``(term, count)`` of the different terms of an array that is not empty; equal terms stand together once sorted."""
+    def runs(ordered: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+        return let(first, lambda starts: F.transform(starts, lambda i, k: F.struct(
+            F.get(ordered, i).alias("term"), (F.coalesce(F.get(starts, k + 1), F.size(ordered)) - i).cast("long").alias("count")
+        )))
+
+    return let(F.array_sort(terms), runs)
+
+
 def term_counts(df: DataFrame, id_col: str, terms_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(id, keep..., term, count)``: occurrences of each term in each row."""
-    exploded = df.select(id_col, *keep, F.explode(terms_col).alias("term"))
-    return exploded.groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("count"))
+    """``(id, keep..., term, count)``: occurrences of each term in each row, counted within the row without a shuffle."""
+    return df.filter(F.size(terms_col) > 0).select(id_col, *keep, F.inline(_counted(F.col(terms_col))))
 
 
 def term_stats(counts: DataFrame) -> DataFrame:

@@ -180,13 +180,21 @@ def match_search_terms(ads: DataFrame, terms: DataFrame, text_col: str = "text",
     an equi-join with the lower-cased terms replaces any text-by-term comparison,
     so the work grows with text length, not with texts times terms. Returns
     ``id_col``, ``first_pos`` (smallest matching term position) and ``n_terms``.
-    Terms must start and end with a word character.
+    A term that starts or ends with another character, such as ``c++``, is found by its
+    words and then looked up in the texts that hold them. A term without any word
+    character matches nothing.
     """
     lowered = terms.select("pos", F.lower("term").alias("phrase"))
+    lowered = lowered.withColumn("words", F.regexp_extract("phrase", f"(?s){WORD_CHAR}(?:.*{WORD_CHAR})?", 0)).filter("words <> ''")
     words_per_term = F.size(F.regexp_extract_all(F.col("phrase"), F.lit(f"{WORD_CHAR}+"), 0))
-    max_words = lowered.agg(F.max(words_per_term)).first()[0] or 1
-    spans = ads.select(id_col, F.explode(_word_spans(F.lower(F.coalesce(F.col(text_col), F.lit(""))), int(max_words))).alias("phrase"))
-    hits = spans.join(lowered, "phrase")
+    longest, with_signs = lowered.agg(F.max(words_per_term), F.count_if(F.col("words") != F.col("phrase"))).first()
+    texts = ads.select(id_col, F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("_text"))
+    spans = texts.select(id_col, F.explode(_word_spans(F.col("_text"), int(longest or 1))).alias("words"))
+    hits = spans.join(lowered, "words")
+    if with_signs:
+        whole = F.concat(F.lit(f"(?<!{WORD_CHAR})\\Q"), "phrase", F.lit(f"\\E(?!{WORD_CHAR})"))
+        found = hits.filter("words <> phrase").join(texts, id_col).filter(F.regexp("_text", whole)).drop("_text")
+        hits = hits.filter("words = phrase").unionByName(found)
     return hits.groupBy(id_col).agg(
         F.min("pos").cast("long").alias("first_pos"), F.countDistinct("phrase").cast("long").alias("n_terms")
     )

@@ -26,3 +26,10 @@ def test_vocabulary_idf_and_unit_weights_match_brute_force(spark):
             assert got[(i, t)] == pytest.approx(v / norm)
     vec = model.transform(df, "terms").filter(F.col("row_no") == 0).first()["tfidf"]
     assert sum(x * x for x in vec.toArray()) == pytest.approx(1.0)
+
+
+def test_terms_are_counted_within_each_row_without_a_shuffle(spark):
+    rows = [(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["c"])]
+    counts = term_counts(spark.createDataFrame(rows, "row_no long, terms array<string>"), "row_no", "terms")
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (4, "c", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().toString()
