@@ -206,18 +206,24 @@ def merge_transforms(shards: list[np.ndarray], rounds: int = SPAN // STEP) -> tu
     source = np.repeat(np.arange(len(shards), dtype=np.uint16), list(map(len, shards)))
     interval = np.zeros(len(source), np.int64)
     parts = np.split(symbols, np.cumsum(list(map(len, shards)))[:-1])
+    order = None
     for _ in range(rounds):
-        before = np.empty_like(symbols)
-        for shard, part in enumerate(parts):
-            before[source == shard] = part
-        order = _stable_order(before)
-        symbol, old = before[order], interval[order]
+        if order is None:
+            before = np.empty_like(symbols)
+            for shard, part in enumerate(parts):
+                before[source == shard] = part
+            order = _stable_order(before)
+            differs = np.diff(before[order]) != 0
+        old = interval[order]
         new = np.zeros(len(order), np.int64)
-        np.cumsum((symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1]), out=new[1:])
+        np.cumsum(differs | (old[1:] != old[:-1]), out=new[1:])
         moved = source[order]
-        if np.array_equal(new, interval) and np.array_equal(moved, source):
+        settled = np.array_equal(moved, source)
+        if settled and np.array_equal(new, interval):
             break
         source, interval = moved, new
+        if not settled:
+            order = None
     return source, interval
 
 
