@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from adreach.llm.words import add_column, free_name, utf8
 from adreach.sources.tables import read_table
 
 KEPT_UNITS = 400_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
 
 
 class TreeEncoder:
@@ -68,6 +70,12 @@ class TreeEncoder:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(spec: str) -> TreeEncoder:
+    """The encoder of a Python worker, which its later tasks use again."""
+    return TreeEncoder(spec)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, name: str, digests: bool = False) -> DataFrame:
     """``docs`` with column ``name``: the token ids of ``text``.
 
@@ -75,23 +83,19 @@ def encode_texts(docs: DataFrame, tokenizer: str, name: str, digests: bool = Fal
     the text decoded from them, both as SHA-256. ``tokenizer`` is the path of a byte-level BPE file
     on the driver. A null text has no tokens.
     """
-    from hashlib import sha256
-
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[TreeEncoder] = []
 
     def encode(texts: list[bytes | None]) -> pa.Array:
-        if not made:
-            made.append(TreeEncoder(spec.value))
-        found = made[0].encode([(t or b"").decode() for t in texts])
+        encoder = kept_encoder(spec.value)
+        found = encoder.encode([(t or b"").decode() for t in texts])
         if not digests:
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
         rows = {
             "n_tokens": [len(ids) for ids in found],
-            "ids_sha256": [sha256(",".join(map(made[0].decimal.__getitem__, ids.tolist())).encode()).hexdigest() for ids in found],
-            "decoded_sha256": [sha256(made[0].decode(ids).encode()).hexdigest() for ids in found],
+            "ids_sha256": [sha256(",".join(map(encoder.decimal.__getitem__, ids.tolist())).encode()).hexdigest() for ids in found],
+            "decoded_sha256": [sha256(encoder.decode(ids).encode()).hexdigest() for ids in found],
         }
         return pa.StructArray.from_arrays([pa.array(v) for v in rows.values()], names=list(rows))
 
@@ -103,12 +107,10 @@ def decode_ids(docs: DataFrame, ids: str, tokenizer: str, name: str) -> DataFram
     """``docs`` with the text ``name`` of the token ids in column ``ids``; null ids give an empty text."""
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[TreeEncoder] = []
 
     def decode(packed: list[bytes | None], tokens: list[list[int] | None]) -> pa.Array:
-        if not made:
-            made.append(TreeEncoder(spec.value))
-        return pa.array([made[0].decode(np.array(t or [], np.uint32)) for t in tokens], pa.string())
+        encoder = kept_encoder(spec.value)
+        return pa.array([encoder.decode(np.array(t or [], np.uint32)) for t in tokens], pa.string())
 
     return add_column(docs, [F.lit(b""), F.col(ids)], name, "string", decode)
 
