@@ -1,12 +1,10 @@
 """Truncated SVD of a (non-centred) TF-IDF matrix and projection of rows onto it.
 
-Randomized subspace iteration (Halko, Martinsson and Tropp, 2011): start from a
-seeded Gaussian ``d x (k + 10)`` matrix, apply ``X'X`` ``n_iter`` times with an
-orthonormalisation between steps, then take the Rayleigh-Ritz solution in that
-subspace. Each application of ``X'X`` is one pass over the cached row blocks
-(``treeAggregate``); the driver holds only ``d x (k + 10)`` matrices, bounded by
-the vocabulary cap and ``k``, never the rows. Five iterations and ten extra
-directions are the usual defaults of this method.
+Block Lanczos (Golub and Underwood, 1977) on ``X'X``: each step multiplies a block of
+directions by ``X'X`` in one pass over the cached row blocks (``treeAggregate``) and adds what
+is new in the product to an orthonormal basis. Steps end once the wanted values have settled
+or nothing new is left. The driver holds the basis: features times a few times ``k`` numbers,
+bounded by the vocabulary cap and ``k``, never the rows.
 
 Rows are projected on the JVM by ``IndexedRowMatrix.multiply``.
 """
@@ -46,44 +44,61 @@ class SvdModel:
         return df.join(scored, id_col)
 
 
-def fit_svd(train: DataFrame, features_col: str, n_features: int, k: int = 200, n_iter: int = 5,
-            oversample: int = 10, seed: int = 42) -> SvdModel:
-    """Top ``k`` (at most the rank) singular values and right singular vectors of the rows."""
+def _directions(vectors: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """An orthonormal basis of the columns, without what is rounding error beside ``scale``, and the columns in it."""
+    u, s, vt = np.linalg.svd(vectors, full_matrices=False)
+    kept = s > 1e-10 * max(scale, s[0])
+    return u[:, kept], s[kept, None] * vt[kept]
+
+
+def fit_svd(train: DataFrame, features_col: str, n_features: int, k: int = 200, block: int = 50,
+            tolerance: float = 1e-5, seed: int = 42) -> SvdModel:
+    """Top ``k`` (at most the rank) singular values and right singular vectors of the rows.
+
+    ``tolerance`` bounds the error of each squared singular value and of its vector's equation,
+    relative to that value.
+    """
     d = int(n_features)
     sc = train.sparkSession.sparkContext
     blocks = row_blocks(train, features_col, d)
-    try:
-        n = int(blocks.map(lambda b: len(b[3])).sum())
-        if n == 0:
-            raise ValueError("empty training set")
-        width = max(1, min(k + oversample, d, n))
-
-        def gram(z: np.ndarray) -> np.ndarray:
-            bz = sc.broadcast(z)
-            try:
-                return blocks.treeAggregate(
-                    np.zeros((d, z.shape[1])), lambda acc, b: acc + transpose_times(b, times(b, bz.value), d), lambda a, b: a + b
-                )
-            finally:
-                bz.unpersist()
-
-        z = np.random.default_rng(seed).standard_normal((d, width))
-        for _ in range(n_iter):
-            z = gram(np.linalg.qr(z)[0])
-        q = np.linalg.qr(z)[0]
-        bq = sc.broadcast(q)
+
+    def gram(z: np.ndarray) -> np.ndarray:
+        bz = sc.broadcast(z)
         try:
-            small = blocks.treeAggregate(
-                np.zeros((width, width)), lambda acc, b: acc + times(b, bq.value).T @ times(b, bq.value), lambda a, b: a + b
+            return blocks.treeAggregate(
+                np.zeros((d, z.shape[1])), lambda acc, b: acc + transpose_times(b, times(b, bz.value), d), lambda a, b: a + b
             )
         finally:
-            bq.unpersist()
+            bz.unpersist()
+
+    try:
+        if blocks.isEmpty():
+            raise ValueError("empty training set")
+        new, _ = _directions(gram(np.random.default_rng(seed).standard_normal((d, min(block, d)))), 0.0)
+        basis, small = np.zeros((d, 0)), np.zeros((0, 0))
+        evals, vecs = np.zeros(0), np.zeros((0, 0))
+        while new.shape[1]:
+            product = gram(new)
+            basis = np.hstack([basis, new])
+            column = basis.T @ product
+            old = len(small)
+            small = np.block([[small, column[:old]], [column[:old].T, column[old:]]])
+            evals, vecs = np.linalg.eigh((small + small.T) / 2.0)
+            evals, vecs = evals[::-1], vecs[:, ::-1]
+            rest = product - basis @ column
+            rest -= basis @ (basis.T @ rest)
+            width = new.shape[1]
+            new, size = _directions(rest, evals[0])
+            errors = np.linalg.norm(size @ vecs[-width:, :k], axis=0)
+            if len(evals) >= k and (errors <= tolerance * np.abs(evals[:k])).all():
+                break
     finally:
         blocks.unpersist()
-    evals, vecs = np.linalg.eigh((small + small.T) / 2.0)
-    order = np.argsort(evals)[::-1][: min(k, width)]
-    s = np.sqrt(np.clip(evals[order], 0.0, None))
-    v = q @ vecs[:, order]
+    kept = min(k, int((evals > 1e-12 * evals[:1].sum()).sum()))
+    s = np.sqrt(evals[:kept])
+    v = basis @ vecs[:, :kept]
+    if not kept:
+        return SvdModel([], v)
     # Fix each component's sign: its largest-magnitude loading is positive.
     flip = np.sign(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])])
     flip[flip == 0] = 1.0

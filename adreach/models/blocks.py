@@ -52,10 +52,7 @@ def times(block, m: np.ndarray) -> np.ndarray:
     n = len(y)
     if m.ndim == 1:
         return np.bincount(rows, weights=vals * m[cols], minlength=n)
-    out = np.empty((n, m.shape[1]))
-    for j in range(m.shape[1]):
-        out[:, j] = np.bincount(rows, weights=vals * m[cols, j], minlength=n)
-    return out
+    return np.stack([np.bincount(rows, weights=vals * column[cols], minlength=n) for column in np.ascontiguousarray(m.T)], axis=1)
 
 
 def transpose_times(block, b: np.ndarray, d: int) -> np.ndarray:
@@ -63,7 +60,4 @@ def transpose_times(block, b: np.ndarray, d: int) -> np.ndarray:
     rows, cols, vals, _, _ = block
     if b.ndim == 1:
         return np.bincount(cols, weights=vals * b[rows], minlength=d)
-    out = np.empty((d, b.shape[1]))
-    for j in range(b.shape[1]):
-        out[:, j] = np.bincount(cols, weights=vals * b[rows, j], minlength=d)
-    return out
+    return np.stack([np.bincount(cols, weights=vals * column[rows], minlength=d) for column in np.ascontiguousarray(b.T)], axis=1)

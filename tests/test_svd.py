@@ -16,10 +16,7 @@ def test_singular_values_and_projection_match_numpy(spark):
     df = spark.createDataFrame(rows, ["row_no", "tfidf"]).repartition(3)
     model = fit_svd(df, "tfidf", d, k=k)
     u, s, vt = np.linalg.svd(X, full_matrices=False)
-    # Randomized subspace iteration: the leading values converge fastest, the last kept
-    # value to about 1e-4 here.
-    assert np.allclose(model.singular_values[:3], s[:3], rtol=1e-9)
-    assert np.allclose(model.singular_values, s[:k], rtol=1e-3)
+    assert np.allclose(model.singular_values, s[:k], rtol=1e-9)
     scores = {r["row_no"]: r["svd"].toArray() for r in model.project(df, "row_no", "tfidf").collect()}
     expected = X @ model.basis
     for i in range(n):
@@ -27,3 +24,17 @@ def test_singular_values_and_projection_match_numpy(spark):
     # The leading basis vectors span numpy's directions (up to sign); all are orthonormal.
     assert np.allclose(np.abs(np.sum(model.basis[:, :3] * vt[:3].T, axis=0)), 1.0, atol=1e-6)
     assert np.allclose(model.basis.T @ model.basis, np.eye(k), atol=1e-9)
+
+
+def test_close_values_are_found_and_components_end_at_the_rank(spark):
+    rng = np.random.default_rng(5)
+    X = rng.random((300, 240)) * (rng.random((300, 240)) < 0.1)
+    repeated = np.vstack([X[:60], X[:60]])  # 120 rows of rank 60
+
+    def values(rows, k):
+        data = [(i, Vectors.dense(r)) for i, r in enumerate(rows.tolist())]
+        return fit_svd(spark.createDataFrame(data, ["row_no", "tfidf"]).repartition(4), "tfidf", 240, k=k).singular_values
+
+    assert np.allclose(values(X, 100), np.linalg.svd(X, compute_uv=False)[:100], rtol=1e-6)
+    exact = np.linalg.svd(repeated, compute_uv=False)[:60]
+    assert np.allclose(values(repeated, 100), exact, rtol=1e-6) and len(values(repeated, 100)) == 60
