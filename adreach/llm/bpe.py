@@ -76,7 +76,7 @@ class BytePairs:
         key = a << 32 | b
         found = self.known.get(key)
         if found is None:
-            if len(self.known) > 2_000_000:
+            if len(self.known) > 500_000:
                 self.known.clear()
             found = self.known[key] = not self._crossed(a, b)
         return found

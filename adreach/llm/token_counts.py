@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,12 @@ class PrefixCounts:
         return out
 
 
+@lru_cache(maxsize=1)
+def kept_counts(spec: str) -> PrefixCounts:
+    """The tables of a Python worker, which its later tasks use again."""
+    return PrefixCounts(spec)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, name: str, limit: int = LIMIT) -> DataFrame:
     """``docs`` with the struct ``name``: UTF-8 bytes, tokens, and the characters that fit in ``limit`` tokens.
 
@@ -116,12 +123,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, name: str, limit: int = LIMIT)
     """
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[PrefixCounts] = []
 
     def counts(texts: list[bytes | None]) -> pa.Array:
-        if not made:
-            made.append(PrefixCounts(spec.value))
-        found = made[0].count([(t or b"").decode() for t in texts], limit)
+        found = kept_counts(spec.value).count([(t or b"").decode() for t in texts], limit)
         columns = [[len(t or b"") for t in texts], *map(list, zip(*found))]
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["n_bytes", "n_tokens", "fit_chars"])
 
