@@ -50,11 +50,27 @@ def shingle_sets(texts: list[bytes | None], size: int = SIZE) -> list[np.ndarray
     return out
 
 
+def united(ids: np.ndarray, counts: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One set for each different id, from the sets of ``counts`` n-grams that lie in a row in ``grams``.
+
+    A value that stands for several n-grams of a set stays as often as in the set that has it most.
+    """
+    row = np.repeat(np.arange(len(ids)), counts)
+    grams = grams[np.lexsort((grams, row))]
+    at = np.arange(len(grams))
+    new = np.append(True, (row[1:] != row[:-1]) | (grams[1:] != grams[:-1]))
+    nth = at - np.maximum.accumulate(np.where(new, at, 0))
+    order = np.lexsort((nth, grams, ids[row]))
+    owner, grams, nth = ids[row][order], grams[order], nth[order]
+    new = np.append(True, (owner[1:] != owner[:-1]) | (grams[1:] != grams[:-1]) | (nth[1:] != nth[:-1]))
+    return *np.unique(owner[new], return_counts=True), grams[new]
+
+
 def set_summaries(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Per document with words: ``n`` n-grams, how many of them other documents have too, and a digest of the set.
 
     N-grams travel as packed arrays of 32 bits, which with their bucket tell them apart but for
-    about one in a thousand; those only count as shared. Rows that repeat a doc_id count one by one.
+    about one in a thousand; those only count as shared. Rows that repeat a doc_id are one document with the n-grams of all.
     """
     buckets = max(MIN_BUCKETS, docs.count() // BUCKET_DOCS)
 
@@ -82,6 +98,8 @@ def set_summaries(docs: DataFrame, size: int = SIZE) -> DataFrame:
         ids, counts, grams = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ids", np.int64), ("counts", np.uint32), ("grams", np.uint32))
         )
+        if len(np.unique(ids)) < len(ids):
+            ids, counts, grams = united(ids, counts, grams)
         order = np.argsort(grams)
         same = grams[order][1:] == grams[order][:-1]
         shared = np.zeros(len(grams), np.int64)
@@ -172,7 +190,8 @@ def similar_documents(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
 
     Documents link when at least ``percent`` percent of the n-grams that either has are common;
     a component is what links connect, named by its smallest doc_id. Documents without words, and
-    rows without a doc_id, link with nothing. Rows that repeat a doc_id come back once.
+    rows without a doc_id, link with nothing. Rows that repeat a doc_id are one document with the
+    n-grams of all, and come back once.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -188,7 +207,8 @@ def similar_documents(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "grams"])
 
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).join(near, "doc_id", "left_semi")
-    found = rows.mapInArrow(sets, "doc_id bigint, grams array<bigint>").dropDuplicates(["doc_id"]).checkpoint()
+    found = rows.mapInArrow(sets, "doc_id bigint, grams array<bigint>").groupBy("doc_id")
+    found = found.agg(F.array_distinct(F.flatten(F.collect_set("grams"))).alias("grams")).checkpoint()
 
     grams = found.select("doc_id", F.explode("grams").alias("gram"))
     often = grams.groupBy("gram").agg(F.count("gram").alias("often")).filter("often > 1")

@@ -33,10 +33,18 @@ def test_groups_match_a_comparison_of_all_pairs(made_up_docs, made_up_texts):
 def test_repeated_rows_and_empty_tables(spark, made_up_docs):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "A b  c"), (None, "a b c"), (3, None)], "doc_id long, text string")
     got = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in similar_documents(docs).collect())
-    assert got == [(0, 0, 0), (1, 2, 1), (2, 1, 1), (3, 0, 3)] or got == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
+    assert got == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
     assert similar_documents(made_up_docs.limit(0)).count() == 0
 
 
+def test_a_table_appended_twice_keeps_unlike_documents(spark):
+    texts = [(1, "a b c d e f"), (2, "p q r s t u"), (3, "a b c d e f"), (4, "one two three four five"), (4, "k l m n o"), (5, "k l m n o")]
+    docs = spark.createDataFrame(texts * 2, "doc_id long, text string")
+    got = sorted(tuple(r) for r in similar_documents(docs).collect())
+    assert got == [(1, 2, 1), (2, 2, 2), (3, 2, 1), (4, 2, 4), (5, 1, 5)]
+    assert {r["doc_id"] for r in keep_one_of_each(docs).collect()} == {1, 2, 4, 5}
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     assert {r["component"] for r in components(links).collect()} == {0}
