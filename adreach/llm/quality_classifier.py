@@ -40,10 +40,15 @@ def _present(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _general(texts: list[bytes | None]) -> np.ndarray:
-    """Rule statistics and the share of upper-case runs."""
+    """Rule statistics and the share of upper-case runs.
+
+    Word length and symbols a word have no bound, so their logarithm is taken.
+    """
     stats = text_stats(texts)
+    rules = features(stats)
+    rules[:, 1:3] = np.log1p(rules[:, 1:3])
     upper = np.array([sum(map(len, _UPPER.findall(t or b""))) for t in texts]) / np.maximum(stats["word_chars"], 1)
-    return np.column_stack([features(stats), upper])
+    return np.column_stack([rules, upper])
 
 
 @dataclass
@@ -123,12 +128,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for lo, hi in chunks(texts):
-                packed = [r.tobytes() for r in model.rows(texts[lo:hi]).astype(np.float16)]
-                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column("good").slice(lo, hi - lo)], names=["row", "good"])
+                table = model.rows(texts[lo:hi])
+                packed = [pa.array([r.tobytes() for r in part], pa.binary()) for part in (table[:, :7], np.packbits(table[:, 7:] > 0, axis=1))]
+                yield pa.RecordBatch.from_arrays([*packed, batch.column("good").slice(lo, hi - lo)], names=["general", "words", "good"])
 
-    found = sample.mapInArrow(rows, "row binary, good int").toPandas()
+    found = sample.mapInArrow(rows, "general binary, words binary, good int").toPandas()
     sample.unpersist()
-    table = np.frombuffer(b"".join(found["row"]), np.float16).reshape(len(found), -1).astype(np.float32)
+    general, present = (np.frombuffer(b"".join(found[c]), t).reshape(len(found), -1) for c, t in (("general", np.float32), ("words", np.uint8)))
+    table = np.column_stack([general, np.unpackbits(present, axis=1, count=len(model.words))])
     model.mean, model.scale = table[:, 1:7].mean(axis=0), table[:, 1:7].std(axis=0) + 1e-3
     table[:, 1:7] = (table[:, 1:7] - model.mean) / model.scale
     good = found["good"].to_numpy(float)

@@ -59,3 +59,13 @@ def test_bad_documents_go_and_sites_are_shrunk(spark):
     none = labels.limit(0)
     assert judge_documents(docs, none, F.col("source"), F.col("source")).count() == 202
     assert judge_documents(docs.limit(0), none, F.col("source"), F.col("source")).count() == 0
+
+
+def test_one_endless_word_leaves_the_classifier_working(spark):
+    # Made-up labels: texts with the word "rotten" are bad, and so is an unbroken run of letters.
+    texts = [f"{t} rotten" if i % 5 == 0 else t for i, t in enumerate(sentences(KEL, 100))] + ["q" * 100_000, "#" * 100_000]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0 and i < 100), 0) for i in range(102)], "doc_id long, quality int, toxic int")
+    got = judge_documents(docs, labels, F.col("source"), F.col("source")).collect()
+    assert all(0 <= r["quality"] <= 1 for r in got)
+    assert {r["doc_id"] for r in got if r["kept"]} == {i for i in range(100) if i % 5}
