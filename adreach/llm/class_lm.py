@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +127,16 @@ class ClassModel:
         return np.insert(unit, words.first[1:], self.end_unit)
 
 
+def _commonest(counts: DataFrame) -> pd.DataFrame:
+    """The ``COMMON`` rows of the commonest words, and that of the end in any case."""
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    end = counts.filter(F.col("word") == int(END)).toPandas()
+    return common if (common["word"] == int(END)).any() else pd.concat([common, end], ignore_index=True)
+
+
 def fit_classes(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """Cluster the words of ``docs``, whose ``counts`` come from ``count_words``."""
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = _commonest(counts)
     single = np.arange(len(common)) < SINGLE
     end = np.flatnonzero(common["word"].to_numpy() == int(END))
     if len(common) and not single[end].all():

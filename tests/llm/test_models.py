@@ -45,6 +45,15 @@ def test_word_scores_match_counts_and_classes_help(spark):
     assert score_texts(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_the_end_counts_where_many_words_are_commoner(spark, monkeypatch):
+    import math
+
+    monkeypatch.setattr("adreach.llm.class_lm.COMMON", 2)
+    got = score_texts(*[spark.createDataFrame([(1, "a a a b b c c")], "doc_id long, text string")] * 2).first()
+    assert (got["n_tokens"], got["n_known"]) == (8, 8)
+    assert math.isclose(got["base_score"], sum(n * math.log10((n + 0.1) / (8 + 0.1 * 5)) for n in (3, 2, 2, 1)))
+
+
 def test_bad_documents_go_and_sites_are_shrunk(spark):
     # Made-up labels: texts with the word "rotten" are bad.
     texts = [f"{t} rotten" if i % 5 == 0 else t for i, t in enumerate(sentences(KEL, 200))]
