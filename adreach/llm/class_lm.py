@@ -2,10 +2,11 @@
 
 Exchange clustering puts words into classes so that the class of a word says as much as
 possible about the class of the next. A text's probability is that of its sequence of
-classes times that of each word within its class. The commonest words are clustered one
-by one; all others are clustered by their ending, so every word has a class. Word counts
-cover all training documents: those of common words are broadcast, all others are joined
-with the words of the documents.
+classes times that of each word within its class. The commonest words are clustered first,
+together with groups of all others by their ending; then every other word of the training
+documents moves to the class that fits its own neighbours best. Only words never seen in
+training keep the class of their ending. Counts and classes of common words are broadcast,
+all others are joined with the words of the documents.
 """
 
 from __future__ import annotations
@@ -101,26 +102,36 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
+def best_classes(table: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The class of each word with the best exchange gain beside the clustered words.
+
+    ``table[a, b]`` counts class b right after class a among clustered words; ``after`` and ``before``
+    count the classes of each word's neighbours, a row per word. For a word that is rare beside a
+    class, the gain is how likely its neighbours are for that class.
+    """
+    follows, precedes = (np.log((t + ADD) / (t.sum(axis=1, keepdims=True) + ADD * len(t))) for t in (table, table.T))
+    return (after @ follows.T + before @ precedes.T).argmax(axis=1)
+
+
 @dataclass
 class ClassModel:
-    """Common words with their counts and units, and the class of each unit with its log10 probabilities."""
+    """Common words with their counts and units, the class of each unit, and how often classes of clustered words follow each other."""
 
     words: np.ndarray
     counts: np.ndarray
     units: np.ndarray
     end_unit: int
     own: np.ndarray | None = None
-    follow: np.ndarray | None = None
-    within: np.ndarray | None = None
-    total: int = 0
-    distinct: int = 0
+    moves: np.ndarray | None = None
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each word, -1 if it isn't common, and its unit."""
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word among the common ones, and whether it is one."""
         at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
-        common = self.words[at] == words.hashes
-        unit = np.where(common, self.units[at], -1)
-        return np.where(common, self.counts[at], -1), np.where(unit < 0, SINGLE + _endings(words), unit)
+        return at, (self.words[at] == words.hashes) & (self.counts[at] >= 0)
+
+    def unit_of(self, words: Words) -> np.ndarray:
+        at, common = self.find(words)
+        return np.where(common & (self.units[at] >= 0), self.units[at], SINGLE + _endings(words))
 
     def sequence(self, words: Words, unit: np.ndarray) -> np.ndarray:
         """The units of all texts in a row, each text followed by its end."""
@@ -155,7 +166,7 @@ def fit_classes(docs: DataFrame, counts: DataFrame) -> ClassModel:
             texts = batch.column("text").to_pylist()
             for lo, hi in chunks(texts):
                 found = scan(texts[lo:hi])
-                row = sent.value.sequence(found, sent.value.look_up(found)[1])
+                row = sent.value.sequence(found, sent.value.unit_of(found))
                 before = np.append(sent.value.end_unit, row[:-1])
                 total += np.bincount(before * UNITS + row, minlength=UNITS * UNITS)
         at = np.flatnonzero(total)
@@ -166,79 +177,173 @@ def fit_classes(docs: DataFrame, counts: DataFrame) -> ClassModel:
     table[found["pair"].astype(int)] = found["n"]
     table = table.reshape(UNITS, UNITS)
     model.own = exchange(table)
-    member = np.eye(CLASSES)[model.own]
-    moves = member.T @ table @ member
-    model.follow = np.log10((moves + ADD) / (moves.sum(axis=1, keepdims=True) + ADD * CLASSES))
-
-    groups = counts.groupBy("ending").agg(F.count("word").alias("words"), F.sum("n").alias("n")).toPandas()
-    size = np.zeros((UNITS, 2))
-    size[SINGLE + groups["ending"].to_numpy(int)] = groups[["words", "n"]]
-    np.subtract.at(size, SINGLE + common["ending"].to_numpy(int)[single], np.column_stack([np.ones(single.sum()), common["n"][single]]))
-    size[units[single]] = np.column_stack([np.ones(single.sum()), common["n"][single]])
-    kinds, tokens = (member.T @ size).T
-    model.within = -np.log10(tokens + ADD * (kinds + 1))
-    model.total, model.distinct = int(groups["n"].sum()), int(groups["words"].sum())
+    member = np.eye(CLASSES)[model.own[:SINGLE]]
+    model.moves = member.T @ table[:SINGLE, :SINGLE] @ member
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text) with its log10 probabilities, learned from ``training``.
+def classify_words(docs: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
+    """``word, n, kind``: the class of every word of ``counts``; those without a unit of their own get it from their neighbours."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    ``base_score`` is that of single words, ``score`` that of the class model. A null text is empty:
-    its only token is its end.
-    """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    counts = count_words(training).checkpoint()
-    model = fit_classes(training, counts)
-    sent = spark.sparkContext.broadcast(model)
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        sides = 2 * CLASSES
+        total = np.zeros(len(model.words) * sides, np.int64)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(word: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(near.astype(np.int64)), pa.array(n.astype(np.int64))], names=["word", "near", "n"])
+
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for lo, hi in chunks(texts):
+                words = scan(texts[lo:hi])
+                unit, (at, common) = model.unit_of(words), model.find(words)
+                kind = np.append(model.own[model.sequence(words, unit)], model.own[model.end_unit])
+                place = np.arange(len(unit)) + words.text_of_word()
+                near = np.stack([kind[place + 1], CLASSES + kind[place - 1]])
+                counted = common & (unit >= SINGLE)
+                total += np.bincount((at[counted] * sides + near[:, counted]).ravel(), minlength=len(total))
+                rare = np.flatnonzero(~common)
+                near, word = near[:, rare].ravel(), np.tile(words.hashes[rare], 2)
+                order, new = grouped(near, word)
+                first = np.flatnonzero(new)
+                yield packed(word[order[first]], near[order[first]], np.diff(np.append(first, len(order))))
+        at = np.flatnonzero(total)
+        yield packed(model.words[at // sides], at % sides, total[at])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        end = model.counts[model.words == END].max(initial=0)
         for batch in batches:
-            texts, rows = batch.column("text").to_pylist(), batch.column("row").to_numpy()
+            for lo in range(0, len(batch), 2000):
+                part = batch.slice(lo, 2000)
+                word = part.column("word").to_numpy().view(np.uint64)
+                at = np.minimum(np.searchsorted(model.words, word), len(model.words) - 1)
+                single = (model.words[at] == word) & (model.units[at] >= 0)
+                own = model.own[np.where(single, model.units[at], SINGLE + part.column("ending").to_numpy())]
+                sides = np.zeros((len(part), 2 * CLASSES))
+                for i, found in enumerate(part.column("found").to_pylist()):
+                    for f in found or ():
+                        sides[i, f["near"]] = f["n"]
+                kind = np.where(single, own, best_classes(model.moves, sides[:, :CLASSES], sides[:, CLASSES:]))
+                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array(kind.astype(np.int64))], names=["word", "n", "kind"])
+
+    near = docs.select(utf8("text").alias("text")).mapInArrow(neighbours, "word bigint, near bigint, n bigint")
+    near = near.groupBy("word", "near").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("found"))
+    return counts.join(near, "word", "left").select("word", "ending", "n", "found").mapInArrow(choose, "word bigint, n bigint, kind bigint")
+
+
+def class_sequences(docs: DataFrame, classes: DataFrame, model: ClassModel) -> DataFrame:
+    """``doc_id, tokens, known, emitted, kinds`` per row of ``docs``: the class of each of its words and its end, a byte each.
+
+    ``emitted`` sums the log10 counts of the words, ``known`` counts those that ``classes`` has.
+    """
+    common = _commonest(classes).sort_values("word", key=lambda w: w.astype("int64").to_numpy().view(np.uint64))
+    kinds = common["kind"].to_numpy(np.int64) if len(common) else np.zeros(1, np.int64)
+    end = int(common["n"][common["word"] == int(END)].sum())
+    sent = docs.sparkSession.sparkContext.broadcast((model, kinds))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, kinds = sent.value
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
             for lo, hi in chunks(texts):
-                words, mine, n = scan(texts[lo:hi]), rows[lo:hi], hi - lo
-                count, unit = model.look_up(words)
+                words, n = scan(texts[lo:hi]), hi - lo
+                at, common = model.find(words)
                 text = words.text_of_word()
-                kind = model.own[model.sequence(words, unit)]
-                part = model.follow[np.append(model.own[model.end_unit], kind[:-1]), kind] + model.within[kind]
-                common = count >= 0
-                emitted = np.bincount(text[common], np.log10(count[common] + ADD), n) + np.log10(max(end, 0) + ADD)
-                known = np.bincount(text[common], minlength=n) + (end > 0)
-                classes = np.bincount(np.repeat(np.arange(n), words.counts + 1), part, n)
-                # A row per text, whose key matches no word, and one per rare word of a text.
+                kind = np.where(common, kinds[at], model.own[SINGLE + _endings(words)])
+                row = np.insert(kind, words.first[1:], model.own[model.end_unit]).astype(np.uint8)
+                ends = words.first + np.arange(n + 1)
                 rare = np.flatnonzero(~common)
-                order, new = grouped(text[rare], words.hashes[rare])
-                order = rare[order]
-                first = np.flatnonzero(new)
-                times = np.diff(np.append(first, len(order)))
-                at = order[first]
-                zero = np.zeros(len(at))
+                cuts = np.searchsorted(text[rare], np.arange(n + 1)).astype(np.int32)
+                places = (rare - words.first[text[rare]]).astype(np.int64)
                 columns = [
-                    np.append(mine, mine[text[at]]), np.append(mix(mine.view(np.uint64), 3), words.hashes[at]).view(np.int64),
-                    np.append(np.zeros(n, np.int64), times), np.append(words.counts + 1, zero).astype(np.int64), np.append(known, zero).astype(np.int64),
-                    np.append(emitted, zero), np.append(classes, zero),
+                    words.counts + 1, np.bincount(text[common], minlength=n) + (end > 0),
+                    np.bincount(text[common], np.log10(model.counts[at[common]] + ADD), n) + np.log10(end + ADD),
+                    [row[a:b].tobytes() for a, b in zip(ends, ends[1:])],
                 ]
-                ids = pa.concat_arrays([batch.column("doc_id").slice(lo, n), pa.nulls(len(at), pa.int64())])
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "row", "word", "times", "tokens", "known", "emitted", "classes"])
+                rares = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (words.hashes[rare].view(np.int64), places)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, n), batch.column("row").slice(lo, n), *map(pa.array, columns), *rares], names=names)
 
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, emitted, kinds = batch.column("known").to_numpy().copy(), batch.column("emitted").to_numpy().copy(), batch.column("kinds").to_pylist()
+            for i, found in enumerate(batch.column("found")):
+                rare = batch.column("rare")[i].values.to_numpy()
+                if not len(rare):
+                    continue
+                n = np.zeros(len(rare))
+                if found.is_valid:
+                    word, count, kind = (found.values.field(c).to_numpy() for c in ("word", "n", "kind"))
+                    order = np.argsort(word)
+                    at = order[np.minimum(np.searchsorted(word, rare, sorter=order), len(word) - 1)]
+                    seen = word[at] == rare
+                    n[seen] = count[at[seen]]
+                    row = np.frombuffer(kinds[i], np.uint8).copy()
+                    row[batch.column("places")[i].values.to_numpy()[seen]] = kind[at[seen]]
+                    kinds[i] = row.tobytes()
+                known[i] += np.count_nonzero(n)
+                emitted[i] += np.log10(n + ADD).sum()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), *map(pa.array, (known, emitted)), pa.array(kinds, pa.binary())], names=names[:1] + names[2:6])
+
+    names = ["doc_id", "row", "tokens", "known", "emitted", "kinds", "rare", "places"]
+    ddl = "doc_id bigint, tokens bigint, known bigint, emitted double, kinds binary"
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.monotonically_increasing_id().alias("row"))
-    ddl = "doc_id bigint, row bigint, word bigint, times bigint, tokens bigint, known bigint, emitted double, classes double"
-    parts = rows.mapInArrow(score, ddl).join(counts.select("word", "n"), "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    sums = parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("emitted") + F.col("times") * F.log10(n + ADD)).alias("emitted"),
-        F.sum("classes").alias("classes"),
-    )
-    plain = float(np.log10(model.total + ADD * (model.distinct + 1)))
-    return sums.select(
-        "doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("emitted") - F.col("n_tokens") * plain).alias("base_score"), (F.col("emitted") + F.col("classes")).alias("score"),
+    rows = rows.mapInArrow(look_up, f"{ddl.replace(',', ', row bigint,', 1)}, rare array<bigint>, places array<bigint>").checkpoint()
+    found = rows.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(classes, "word")
+    found = found.groupBy("row").agg(F.collect_list(F.struct("word", "n", "kind")).alias("found"))
+    return rows.join(found, "row", "left").mapInArrow(fill_in, ddl)
+
+
+def _steps(kinds: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class before each word of all texts, its own class, and the number of its text."""
+    rows = kinds.to_pylist()
+    kind = np.frombuffer(b"".join(rows), np.uint8).astype(np.int64)
+    text = np.repeat(np.arange(len(rows)), list(map(len, rows)))
+    return np.append(end, kind[:-1])[: len(kind)], kind, text
+
+
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text) with its log10 probabilities, learned from ``training``.
+
+    ``base_score`` is that of single words, ``score`` that of the class model. A null text is empty:
+    its only token is its end.
+    """
+    shared_dir(docs.sparkSession)
+    counts = count_words(training).checkpoint()
+    model = fit_classes(training, counts)
+    classes = classify_words(training, counts, model).checkpoint()
+    end = int(model.own[model.end_unit])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            before, kind, _ = _steps(batch.column("kinds"), end)
+            total += np.bincount(before * CLASSES + kind, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
+
+    found = class_sequences(training, classes, model).select("kinds").mapInArrow(pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    moves = np.zeros(CLASSES * CLASSES)
+    moves[found["pair"].astype(int)] = found["n"]
+    moves = moves.reshape(CLASSES, CLASSES)
+    follow = np.log10((moves + ADD) / (moves.sum(axis=1, keepdims=True) + ADD * CLASSES))
+    sizes = classes.groupBy("kind").agg(F.count("word").alias("words"), F.sum("n").alias("n")).toPandas()
+    size = np.zeros((CLASSES, 2))
+    size[sizes["kind"].astype(int)] = sizes[["words", "n"]]
+    within = -np.log10(size[:, 1] + ADD * (size[:, 0] + 1))
+    total, distinct = int(sizes["n"].sum()), int(sizes["words"].sum())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, kind, text = _steps(batch.column("kinds"), end)
+            score = batch.column("emitted").to_numpy() + np.bincount(text, follow[before, kind] + within[kind], len(batch))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "tokens", "known", "emitted")), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "emitted", "score"])
+
+    plain = float(np.log10(total + ADD * (distinct + 1)))
+    rows = class_sequences(docs, classes, model).mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, emitted double, score double")
+    return rows.select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("emitted") - F.col("n_tokens") * plain).alias("base_score"), "score",
     )
 
 

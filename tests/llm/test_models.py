@@ -1,8 +1,9 @@
 from pyspark.sql import functions as F
 
-from adreach.llm.class_lm import score_texts
+from adreach.llm.class_lm import classify_words, count_words, fit_classes, score_texts
 from adreach.llm.language_id import fit_languages, label_languages
 from adreach.llm.quality_classifier import judge_documents
+from adreach.llm.words import scan
 
 # Made-up sentences in two made-up languages.
 KEL = "kelun moru tasik benolu sirat komelu tarun beliko"
@@ -45,6 +46,20 @@ def test_word_scores_match_counts_and_classes_help(spark):
     assert score_texts(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    # Made-up rare words that end alike; half of them stand where "pat" does, half where "qat" does.
+    monkeypatch.setattr("adreach.llm.class_lm.COMMON", 900)
+    texts = [t for i in range(600) for t in (f"p{i}zz kel moru", f"zot wriz q{i}zz") for _ in range(2)]
+    texts += ["pat kel moru", "zot wriz qat"] * 500 + [f"c{i}" for i in range(800) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = count_words(docs).checkpoint()
+    kinds = {r["word"]: r["kind"] for r in classify_words(docs, counts, fit_classes(docs, counts)).collect()}
+    assert len(kinds) == 2007
+    p, q = ({kinds[int(w)] for w in scan([f"{x}at".encode(), *(f"{x}{i}zz".encode() for i in range(600))]).hashes.view("int64")} for x in "pq")
+    assert len(p) == len(q) == 1 and p != q
+    assert score_texts(docs, docs).filter("n_known = n_tokens").count() == len(texts)
+
+
 def test_the_end_counts_where_many_words_are_commoner(spark, monkeypatch):
     import math
 
