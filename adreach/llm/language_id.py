@@ -85,13 +85,14 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from about ``sample_docs`` of the rows of ``docs`` (doc_id, text, lang), drawn by hash of doc_id.
+    """Learn from the rows of ``docs`` (doc_id, text, lang).
 
-    Rows without text or lang teach nothing.
+    A language with up to ``sample_docs`` rows is learned from all of them, any other from about
+    that many, drawn by hash of doc_id. Rows without text or lang teach nothing.
     """
-    known = docs.select("doc_id", "text", "lang").filter("lang IS NOT NULL")
-    share = min(1.0, sample_docs / max(1, known.count()))
-    known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    known = docs.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
+    shares = known.groupBy("lang").agg((sample_docs / F.count("lang")).alias("share"))
+    known = known.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

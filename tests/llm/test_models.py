@@ -27,6 +27,13 @@ def test_languages_and_mixed_spans(spark):
     assert label_languages(spark.createDataFrame(asked, "doc_id long, text string"), nothing, "f").filter("f.lang <> 'und'").count() == 0
 
 
+def test_a_rare_language_is_learned_from_a_sample(spark):
+    rows = [(i, t, "kel") for i, t in enumerate(sentences(KEL, 3000))] + [(5000 + i, t, "zot") for i, t in enumerate(sentences(ZOT, 3))]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_docs=30)
+    asked = spark.createDataFrame([(0, KEL), (1, ZOT)], "doc_id long, text string")
+    assert {r["doc_id"]: r["f"]["lang"] for r in label_languages(asked, model, "f").collect()} == {0: "kel", 1: "zot"}
+
+
 def test_word_scores_match_counts_and_classes_help(spark):
     import math
     from collections import Counter
