@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adreach.functions.parsing import parse_amount
 from adreach.functions.text import normalise_name
-from adreach.operators.ingest import keep_first
+from adreach.operators.ingest import keep_first, valid_id
 
 NAME_PATTERN, SPEND_PATTERN, ADS_PATTERN = "page name", "amount spent", "number of ads"
 STORED_NAMES = {"name": "page_name", "spend": "amount_spent_usd", "ads": "ads_in_library"}
@@ -107,3 +107,15 @@ def advertiser_match_rate(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("adv_total_spend_usd") > 0).cast("long").alias("matched"), F.count(F.lit(1)).alias("total")
     )
     return counts.withColumn("pct", F.try_divide(100.0 * F.col("matched"), F.col("total")))
+
+
+def collection_coverage(log: DataFrame, report: DataFrame) -> DataFrame:
+    """Distinct stored ads per advertiser beside the ads and spend its report row states, from either side.
+
+    Advertisers are matched by normalised name. ``coverage`` is stored over reported ads, null where
+    the report has none; an ad stored under two names counts for both.
+    """
+    stored = log.groupBy(normalise_name("page_name").alias("name_key")).agg(F.countDistinct(F.when(valid_id(), F.col("id"))).alias("log_ads"))
+    reported = top_spend_per_advertiser(report).select("name_key", F.col("ads").alias("report_ads"), F.col("spend").alias("report_spend"))
+    both = stored.join(reported, "name_key", "full").withColumn("log_ads", F.coalesce("log_ads", F.lit(0)))
+    return both.select("name_key", "log_ads", "report_ads", "report_spend", F.try_divide("log_ads", "report_ads").alias("coverage"))

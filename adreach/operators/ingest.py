@@ -45,6 +45,23 @@ def keep_first(df: DataFrame, key: str, order: list[str], payload: list[str]) ->
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
+def merge_copies(df: DataFrame, key: str, order: list[str], payload: list[str], latest: bool = False) -> DataFrame:
+    """One row per ``key``: its first copy by ``order`` (the last with ``latest``), copies still tied filling each other's nulls.
+
+    Where tied copies hold different values, the smallest counts (the largest with ``latest``).
+    Each column is a partially aggregated ``min`` or ``max`` of its own, so a key with very many
+    copies costs one partial row per task.
+    """
+    pick = F.max if latest else F.min
+    place = F.struct(*[F.col(c) for c in order])
+    best = df.groupBy(key).agg(
+        pick(place).alias("_place"),
+        *[pick(F.when(F.col(c).isNotNull(), F.struct(place.alias("place"), F.col(c).alias("value")))).alias(f"_{c}") for c in payload],
+    )
+    values = [F.when(F.col(f"_{c}.place") == F.col("_place"), F.col(f"_{c}.value")).alias(c) for c in payload]
+    return best.select(key, *[F.col(f"_place.{c}").alias(c) for c in order], *values)
+
+
 def dedupe_ads_keep_first(log: DataFrame) -> DataFrame:
     """One row per valid id: the earliest fetched copy (then lowest term, then batch)."""
     flat = log.filter(valid_id()).select(
@@ -101,6 +118,12 @@ def log_terms(search_terms: DataFrame) -> DataFrame:
     return search_terms.filter(F.col("term_pos").isNotNull()).select("term_pos", strip_ws(F.col("line")).alias("term"))
 
 
+def overlaps(start: Column, stop: Column, date_min: str, date_max: str) -> Column:
+    """Whether a delivery from ``start`` to ``stop`` (null: still running) meets the dates; a null start doesn't."""
+    lo, hi = F.lit(date_min).cast("date"), F.lit(date_max).cast("date")
+    return start.isNotNull() & (start <= hi) & (stop.isNull() | (stop >= lo))
+
+
 def filter_delivery_window(log: DataFrame, date_min: str = "2022-01-01", date_max: str = "2023-12-31") -> DataFrame:
     """Ads (first copy per id) whose delivery interval overlaps ``[date_min, date_max]``.
 
@@ -113,8 +136,7 @@ def filter_delivery_window(log: DataFrame, date_min: str = "2022-01-01", date_ma
         ["ad_delivery_start_time", "ad_delivery_stop_time"],
     )
     dated = first.select("id", date_prefix("ad_delivery_start_time").alias("start"), date_prefix("ad_delivery_stop_time").alias("stop"))
-    lo, hi = F.lit(date_min).cast("date"), F.lit(date_max).cast("date")
-    return dated.filter(F.col("start").isNotNull() & (F.col("start") <= hi) & (F.col("stop").isNull() | (F.col("stop") >= lo)))
+    return dated.filter(overlaps(F.col("start"), F.col("stop"), date_min, date_max))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -173,14 +195,13 @@ def _word_spans(text: Column, max_words: int) -> Column:
     return let(F.split(text, boundary), spans)
 
 
-def match_search_terms(ads: DataFrame, terms: DataFrame, text_col: str = "text", id_col: str = "row_no") -> DataFrame:
-    """Ads whose text holds a term as a whole-word phrase, ignoring case.
+def term_hits(ads: DataFrame, terms: DataFrame, text_col: str = "text", id_col: str = "row_no") -> DataFrame:
+    """``id_col, pos, phrase`` of each term that a text holds as a whole-word phrase, ignoring case.
 
     Each text yields its distinct word-run spans up to the longest term's length;
     an equi-join with the lower-cased terms replaces any text-by-term comparison,
-    so the work grows with text length, not with texts times terms. Returns
-    ``id_col``, ``first_pos`` (smallest matching term position) and ``n_terms``.
-    A term that starts or ends with another character, such as ``c++``, is found by its
+    so the work grows with text length, not with texts times terms. An id may have several
+    texts; a hit can come back more than once. A term that starts or ends with another character, such as ``c++``, is found by its
     words and then looked up in the texts that hold them. A term without any word
     character matches nothing.
     """
@@ -195,6 +216,11 @@ def match_search_terms(ads: DataFrame, terms: DataFrame, text_col: str = "text",
         whole = F.concat(F.lit(f"(?<!{WORD_CHAR})\\Q"), "phrase", F.lit(f"\\E(?!{WORD_CHAR})"))
         found = hits.filter("words <> phrase").join(texts, id_col).filter(F.regexp("_text", whole)).drop("_text")
         hits = hits.filter("words = phrase").unionByName(found)
-    return hits.groupBy(id_col).agg(
+    return hits.select(id_col, "pos", "phrase")
+
+
+def match_search_terms(ads: DataFrame, terms: DataFrame, text_col: str = "text", id_col: str = "row_no") -> DataFrame:
+    """Ads whose text holds a term: ``id_col``, ``first_pos`` (smallest position of a found term) and ``n_terms``."""
+    return term_hits(ads, terms, text_col, id_col).groupBy(id_col).agg(
         F.min("pos").cast("long").alias("first_pos"), F.countDistinct("phrase").cast("long").alias("n_terms")
     )

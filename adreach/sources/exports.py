@@ -47,9 +47,14 @@ def read_ads_csv(spark: SparkSession, path: str, null_markers: Iterable[str] = (
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered advertiser report, all columns as text, headers trimmed.
 
-    Lines with more filled fields than the header are skipped; shorter ones end in nulls.
+    Lines with more fields than the header are skipped, also where the extra ones are empty;
+    shorter lines end in nulls. Quoted fields may span lines and hold commas.
     """
-    options = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+    options = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
     names = [c.strip() for c in spark.read.options(**options).csv(path).columns]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_beyond"]])
-    return spark.read.options(**options).schema(schema).csv(path).filter("_beyond IS NULL").drop("_beyond")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_uneven"]])
+    # The reader keeps the text of each line whose number of fields differs from the header's.
+    kept = {"columnNameOfCorruptRecord": "_uneven", "columnPruning": "false"}
+    unquoted = F.regexp_replace("_uneven", '"(?:[^"]|"")*"', "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    return spark.read.options(**options, **kept).schema(schema).csv(path).filter(F.coalesce(fields, F.lit(0)) <= len(names)).drop("_uneven")

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from adreach.plans import enrichment, ingestion, preparation, reporting
+from adreach.plans import archive, enrichment, ingestion, preparation, reporting
 
 TABLES = ["ad_log", "api_pages", "run_catalog", "run_metrics", "search_terms", "ads_export", "advertiser_report"]
 
@@ -28,6 +28,7 @@ CASES = [
     (enrichment.top_spend_per_advertiser_job, enrichment.TOP_SPEND_PER_ADVERTISER_SQL),
     (enrichment.join_advertisers_job, enrichment.JOIN_ADVERTISERS_SQL),
     (preparation.clean_text_job, preparation.CLEAN_TEXT_SQL),
+    (archive.refresh_ad_log_job, archive.REFRESH_AD_LOG_SQL),
     (reporting.join_run_catalog_job, reporting.JOIN_RUN_CATALOG_SQL),
     (reporting.runs_without_record_job, reporting.RUNS_WITHOUT_RECORD_SQL),
     (reporting.read_run_metrics_job, reporting.READ_RUN_METRICS_SQL),
@@ -47,14 +48,28 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_sql(spark, data_root, scale, job, sql):
-    data_dir = os.path.join(data_root, scale)
+def _sql_rows(data_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_equals_sql(spark, data_root, scale, job, sql):
+    data_dir = os.path.join(data_root, scale)
+    expected = sorted((tuple(_norm(v) for v in r) for r in _sql_rows(data_dir, sql)), key=_key)
     got = sorted((tuple(_norm(v) for v in r) for r in job(spark, data_dir).collect()), key=_key)
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_sums_equal_sql(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    expected = {r[0]: r[1:] for r in _sql_rows(data_dir, archive.DAILY_DELIVERY_SQL)}
+    got = {r[0]: tuple(r)[1:] for r in archive.daily_delivery_job(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    for day, row in got.items():
+        assert row == pytest.approx(expected[day], rel=1e-9), day
