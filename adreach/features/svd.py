@@ -21,7 +21,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.models.blocks import row_blocks, times, transpose_times
+from adreach.models.blocks import row_blocks, summed, times, transpose_times
 
 
 @dataclass
@@ -65,8 +65,8 @@ def fit_svd(train: DataFrame, features_col: str, n_features: int, k: int = 200,
     def gram(z: np.ndarray) -> np.ndarray:
         bz = sc.broadcast(z)
         try:
-            return blocks.treeAggregate(
-                np.zeros((d, z.shape[1])), lambda acc, b: acc + transpose_times(b, times(b, bz.value), d), lambda a, b: a + b
+            return summed(
+                blocks, np.zeros((d, z.shape[1])), lambda acc, b: acc + transpose_times(b, times(b, bz.value), d), lambda a, b: a + b
             )
         finally:
             bz.unpersist()

@@ -50,12 +50,15 @@ def term_stats(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("tf"))
 
 
+def kept_terms(stats: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
+    """The rows of ``stats`` that make the vocabulary, in no order."""
+    kept = stats.filter((F.col("df") >= min_df) & (F.col("df") <= max_df * n_docs))
+    return kept if max_features is None else kept.orderBy(F.desc("tf"), F.asc("term")).limit(max_features)
+
+
 def fit_vocabulary(stats: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
     """Kept terms with ``df``, ``tf`` and ``index`` (0-based, ascending term order)."""
-    kept = stats.filter((F.col("df") >= min_df) & (F.col("df") <= max_df * n_docs))
-    if max_features is not None:
-        kept = kept.orderBy(F.desc("tf"), F.asc("term")).limit(max_features)
-    indexed = positions(kept, [F.col("term")], "_pos")
+    indexed = positions(kept_terms(stats, n_docs, max_features, min_df, max_df), [F.col("term")], "_pos")
     return indexed.select(
         "term", F.col("df").cast("long").alias("df"), F.col("tf").cast("long").alias("tf"), (F.col("_pos") - 1).cast("int").alias("index")
     )
@@ -81,6 +84,11 @@ class TfidfModel:
     def size(self) -> int:
         return len(self.terms)
 
+    @property
+    def width(self) -> int:
+        """Length of the vectors: a model without terms still has one place, always 0."""
+        return max(1, self.size)
+
     def vocabulary_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(t, i, w) for i, (t, w) in enumerate(zip(self.terms, self.idf))]
         return spark.createDataFrame(rows, "term string, index int, idf double")
@@ -109,6 +117,5 @@ class TfidfModel:
 
 def fit_tfidf(train_counts: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> TfidfModel:
     """Fit on training term counts; only the kept vocabulary is collected."""
-    vocab = fit_vocabulary(term_stats(train_counts), n_docs, max_features, min_df, max_df)
-    rows = vocab.orderBy("index").select("term", "df").collect()
+    rows = sorted(kept_terms(term_stats(train_counts), n_docs, max_features, min_df, max_df).select("term", "df").collect())
     return TfidfModel([r["term"] for r in rows], [int(r["df"]) for r in rows], n_docs)

@@ -50,6 +50,11 @@ def clean_text(c: Column | str) -> Column:
     return F.trim(s)
 
 
+def without_tags(c: Column | str) -> Column:
+    """The text with each stretch from a ``<`` to the next ``>`` replaced by a space."""
+    return F.regexp_replace(_col(c), "<[^>]*>", " ")
+
+
 def normalise_name(c: Column | str) -> Column:
     """Advertiser join key: lower case, surrounding white space removed, null as ``""``."""
     return strip_ws(F.lower(F.coalesce(_col(c), F.lit(""))))

@@ -7,6 +7,8 @@ step with ``treeAggregate`` and never move rows to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.linalg import DenseVector, SparseVector
@@ -14,6 +16,8 @@ from pyspark.rdd import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DIRECT_PARTITIONS = 32
+
 
 def _block(rows, d: int):
     """One partition as COO triplets; yields nothing for an empty partition."""
@@ -46,6 +50,11 @@ def row_blocks(df: DataFrame, features_col: str, n_features: int, label_col: str
     return data.rdd.map(tuple).mapPartitions(lambda it: _block(it, d)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def summed(blocks: RDD, zero, add: Callable, merge: Callable):
+    """``treeAggregate`` of the blocks; the driver adds up a few partitions itself, which saves a stage in each pass."""
+    return blocks.treeAggregate(zero, add, merge, depth=1 if blocks.getNumPartitions() <= DIRECT_PARTITIONS else 2)
+
+
 def times(block, m: np.ndarray) -> np.ndarray:
     """``X m`` of one block, for a vector (d) or a matrix (d x l)."""
     rows, cols, vals, y, _ = block

@@ -36,7 +36,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from adreach.models.blocks import row_blocks, times, transpose_times
+from adreach.models.blocks import row_blocks, summed, times, transpose_times
 
 TOL = 1e-6
 MAX_ITER = 1000
@@ -99,7 +99,7 @@ def fit_ridge_cg(
     blocks = row_blocks(train, features_col, d, label_col)
     try:
         zero = (np.zeros(2), np.zeros(d), np.zeros(d), np.zeros(d))
-        (n, sy), sx, sxx, sxy = blocks.treeAggregate(zero, lambda acc, b: _add_moments(acc, _moments(b)), _add_moments)
+        (n, sy), sx, sxx, sxy = summed(blocks, zero, lambda acc, b: _add_moments(acc, _moments(b)), _add_moments)
         if n == 0:
             raise ValueError("empty training set")
         mx, my = sx / n, sy / n
@@ -110,7 +110,7 @@ def fit_ridge_cg(
         def apply(p: np.ndarray) -> np.ndarray:
             bp = sc.broadcast(p)
             try:
-                raw = blocks.treeAggregate(np.zeros(d), lambda acc, b: acc + _gram_product(b, bp.value), lambda a, b: a + b)
+                raw = summed(blocks, np.zeros(d), lambda acc, b: acc + _gram_product(b, bp.value), lambda a, b: a + b)
             finally:
                 bp.unpersist()
             return raw - n * mx * (mx @ p) + alpha * p

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adreach.functions.parsing import date_prefix, first_body, let
 from adreach.functions.text import WORD_CHAR, strip_ws
 from adreach.operators.ordering import positions, running_total
+from adreach.sources.ads import AD_FIELD_NAMES
 
 NON_WORD = r"[^\p{L}\p{N}_]"
 
@@ -72,6 +73,12 @@ def dedupe_ads_keep_first(log: DataFrame) -> DataFrame:
     return keep_first(flat, "id", ["fetched_at", "term_pos", "batch_no"], ["page_id", "page_name", "impressions_lower", "impressions_upper"])
 
 
+def whole_first_copies(log: DataFrame) -> DataFrame:
+    """All ad fields of the copy that :func:`dedupe_ads_keep_first` keeps; copies still tied fill each other's nulls."""
+    payload = [c for c in AD_FIELD_NAMES if c != "id"]
+    return merge_copies(log.filter(valid_id()), "id", ["fetched_at", "term_pos", "batch_no"], payload).select(*AD_FIELD_NAMES)
+
+
 def union_ad_batches(log: DataFrame, page_ads: DataFrame) -> DataFrame:
     """All ads of the log and the pages, unique by id; lowest term, then earliest fetch,
     then the log's copy wins."""

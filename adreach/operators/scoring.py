@@ -17,8 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from adreach.operators.scalars import attach_row
 
+# Pairs of two doubles and a count: a few megabytes.
+ONE_TASK_PAIRS = 200_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -65,43 +69,89 @@ def average_rank(df: DataFrame, value_col: str, rank_col: str = "rank", buckets:
     return df.join(ranks, F.col(value_col).cast("double") == F.col("_v"), "left").drop("_v")
 
 
-def spearman(df: DataFrame, y_col: str, p_col: str, out_col: str = "spearman", buckets: int | None = None) -> DataFrame:
-    """One row: Spearman correlation of ``y_col`` and ``p_col``; null if a side is constant.
+def value_pairs(df: DataFrame, y_col: str, p_col: str) -> DataFrame:
+    """Each different pair ``_y, _p`` of the two columns with its number of rows ``_w``; pairs with a null are left out."""
+    pairs = df.select(F.col(y_col).cast("double").alias("_y"), F.col(p_col).cast("double").alias("_p"))
+    return pairs.filter("_y IS NOT NULL AND _p IS NOT NULL").groupBy("_y", "_p").agg(F.count(F.lit(1)).alias("_w"))
 
-    Equal (y, p) pairs are aggregated before the ranks are joined back, so hot
-    values do not skew the joins. The Pearson correlation of the ranks is taken
-    around the known rank mean ``(n + 1) / 2``, which keeps the sums well conditioned.
-    """
-    pairs = (
-        df.select(F.col(y_col).cast("double").alias("_y"), F.col(p_col).cast("double").alias("_p"))
-        .filter(F.col("_y").isNotNull() & F.col("_p").isNotNull())
-        .groupBy("_y", "_p")
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    stacked = pairs.select(
-        F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_y").alias("value")), F.struct(F.lit(1).alias("side"), F.col("_p").alias("value")))).alias("e"),
-        "_w",
-    ).select("e.side", "e.value", "_w")
-    counts = stacked.groupBy("side", "value").agg(F.sum("_w").alias("n"))
+
+def _rank_both_at_once(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the average ranks ``_ry`` and ``_rp``, in one task."""
+    def rank(value: str):
+        upto = F.sum("_w").over(Window.orderBy(value))
+        from_here = F.sum("_w").over(Window.orderBy(F.desc(value)))
+        return (upto + F.col("_n") - from_here + 1) / 2.0
+
+    whole = pairs.withColumn("_n", F.sum("_w").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    return whole.select("*", rank("_y").alias("_ry"), rank("_p").alias("_rp"))
+
+
+def _rank_in_buckets(pairs: DataFrame, buckets: int | None) -> DataFrame:
+    """``pairs`` with the average ranks ``_ry`` and ``_rp``, ranked in many tasks."""
+    sides = F.array(*[F.struct(F.lit(i).alias("side"), F.col(c).alias("value")) for i, c in enumerate(("_y", "_p"))])
+    counts = pairs.select(F.inline(sides), "_w").groupBy("side", "value").agg(F.sum("_w").alias("n"))
     ranks = side_ranks(counts, buckets)
     ry = ranks.filter("side = 0").select(F.col("value").alias("_y"), F.col("rank").alias("_ry"))
     rp = ranks.filter("side = 1").select(F.col("value").alias("_p"), F.col("rank").alias("_rp"))
-    total = pairs.agg(F.sum("_w").alias("_total"))
-    mid = (F.col("_total") + 1) / 2.0
-    dx, dy = F.col("_ry") - mid, F.col("_rp") - mid
-    sums = attach_row(pairs.join(ry, "_y").join(rp, "_p"), total).agg(
-        F.sum(F.col("_w") * dx * dy).alias("_sxy"),
-        F.sum(F.col("_w") * dx * dx).alias("_sxx"),
-        F.sum(F.col("_w") * dy * dy).alias("_syy"),
-    )
-    return sums.select(F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))).alias(out_col))
+    return attach_row(pairs.join(ry, "_y").join(rp, "_p"), pairs.agg(F.sum("_w").alias("_n")))
+
+
+def score(df: DataFrame, y_col: str, p_col: str, buckets: int | None = None) -> DataFrame:
+    """One row with ``spearman`` and ``rmse`` of the rows that have both values.
+
+    ``spearman`` is null if a side is constant, both are null without rows. Rows with equal values are
+    counted together first, so hot values cost nothing, and the table is read once. Up to
+    ``ONE_TASK_PAIRS`` different pairs are ranked in one task, more (or with ``buckets``) in many; the
+    ranks are the same. Their Pearson correlation is taken around the known rank mean ``(n + 1) / 2``,
+    which keeps the sums well conditioned.
+    """
+    pairs = value_pairs(df, y_col, p_col).persist()
+    try:
+        few = buckets is None and pairs.count() <= ONE_TASK_PAIRS
+        ranked = _rank_both_at_once(pairs) if few else _rank_in_buckets(pairs, buckets)
+        mid = (F.col("_n") + 1) / 2.0
+        dx, dy, w = F.col("_ry") - mid, F.col("_rp") - mid, F.col("_w")
+        sums = ranked.agg(
+            F.sum(w * dx * dy).alias("xy"), F.sum(w * dx * dx).alias("xx"), F.sum(w * dy * dy).alias("yy"),
+            F.sqrt(F.sum(w * F.pow(F.col("_y") - F.col("_p"), 2)) / F.sum(w)).alias("rmse"),
+        ).select(F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy"))).alias("spearman"), "rmse")
+        return attach_row(df.sparkSession.range(1).select(), sums)
+    finally:
+        pairs.unpersist()
+
+
+def score_groups(df: DataFrame, group: str, y_col: str, p_col: str, buckets: int | None = None) -> DataFrame:
+    """``group, n, spearman, rmse``: the scores of :func:`score` within each value of ``group``, all in one pass.
+
+    Ranks are taken within the group. Rows need both values. Groups are few: each is a row of bucket bounds in memory.
+    """
+    pairs = df.select(F.col(group).alias("_g"), F.col(y_col).cast("double").alias("_y"), F.col(p_col).cast("double").alias("_p"))
+    pairs = pairs.filter("_y IS NOT NULL AND _p IS NOT NULL").groupBy("_g", "_y", "_p").agg(F.count(F.lit(1)).alias("_w")).persist()
+    try:
+        sides = F.array(*[F.struct(F.struct("_g", F.lit(i).alias("i")).alias("side"), F.col(c).alias("value")) for i, c in enumerate(("_y", "_p"))])
+        ranks = side_ranks(pairs.select(F.inline(sides), "_w").groupBy("side", "value").agg(F.sum("_w").alias("n")), buckets)
+        ry, rp = (
+            ranks.filter(F.col("side.i") == i).select(F.col("side._g").alias("_g"), F.col("value").alias(c), F.col("rank").alias(f"_r{c}"))
+            for i, c in enumerate(("_y", "_p"))
+        )
+        totals = pairs.groupBy("_g").agg(F.sum("_w").alias("_n"))
+        mid = (F.col("_n") + 1) / 2.0
+        dx, dy, w = F.col("_r_y") - mid, F.col("_r_p") - mid, F.col("_w")
+        sums = pairs.join(ry, ["_g", "_y"]).join(rp, ["_g", "_p"]).join(totals, "_g").groupBy("_g").agg(
+            F.sum("_w").alias("n"), F.sum(w * dx * dy).alias("xy"), F.sum(w * dx * dx).alias("xx"), F.sum(w * dy * dy).alias("yy"),
+            F.sqrt(F.sum(w * F.pow(F.col("_y") - F.col("_p"), 2)) / F.sum(w)).alias("rmse"),
+        )
+        found = sums.select(F.col("_g").alias(group), "n", F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy"))).alias("spearman"), "rmse")
+        return df.sparkSession.createDataFrame(found.collect(), found.schema)
+    finally:
+        pairs.unpersist()
+
+
+def spearman(df: DataFrame, y_col: str, p_col: str, out_col: str = "spearman", buckets: int | None = None) -> DataFrame:
+    """One row: Spearman correlation of ``y_col`` and ``p_col``; null if a side is constant."""
+    return score(df, y_col, p_col, buckets).select(F.col("spearman").alias(out_col))
 
 
 def rmse(df: DataFrame, y_col: str, p_col: str, out_col: str = "rmse") -> DataFrame:
     """One row: root mean squared error; null when there is no pair."""
     return df.agg(F.sqrt(F.avg(F.pow(F.col(y_col) - F.col(p_col), 2))).alias(out_col))
-
-
-def score(df: DataFrame, y_col: str, p_col: str) -> DataFrame:
-    """One row with ``spearman`` and ``rmse``."""
-    return attach_row(spearman(df, y_col, p_col), rmse(df, y_col, p_col))

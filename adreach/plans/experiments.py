@@ -14,14 +14,16 @@ Everything is fitted on training rows only and applied to validation rows.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adreach.features.context import date_features, one_hot
 from adreach.features.svd import SvdModel, fit_svd
 from adreach.features.terms import char_ngrams, word_ngrams
 from adreach.features.tfidf import TfidfModel, fit_tfidf, term_counts
@@ -35,7 +37,7 @@ from adreach.operators.sponsors import flag_top_sponsors, sponsor_ad_counts, top
 
 Y = "log_impressions_mid"
 
-# Text rewrites applied to train and validation text alike.
+# Text rewrites by name. A run may also take any function from the text column to a new one.
 REWRITES: dict[str, Callable[[], Column]] = {
     "stopwords": lambda: remove_stopwords(F.col("text")),
     "sponsor_prefix": lambda: sponsor_prefix(F.col("text"), F.col("sponsor")),
@@ -43,11 +45,14 @@ REWRITES: dict[str, Callable[[], Column]] = {
 }
 
 
+Rewrite = str | Callable[[Column], Column] | None
+
+
 @dataclass(frozen=True)
 class TextSettings:
     """How terms are drawn from text: optional rewrite, word or character n-grams."""
 
-    rewrite: str | None = None
+    rewrite: Rewrite = None
     analyzer: str = "word"
     ngram_max: int = 2
 
@@ -64,7 +69,7 @@ class RunConfig:
     min_df: int = 2
     max_df: float = 0.95
     analyzer: str = "word"
-    rewrite: str | None = None
+    rewrite: Rewrite = None
     model: str = "tfidf_ridge"
     blocks: tuple[str, ...] = ("tfidf",)
     description: str = ""
@@ -93,7 +98,7 @@ class Experiment:
     _svd_width: int = 0
 
     def __post_init__(self) -> None:
-        rows = select_split(self.table).select("row_no", "split", "text", "sponsor", F.col(self.y_col).alias("label"))
+        rows = select_split(self.table).select("row_no", "split", "text", "sponsor", "state", "delivery_start", F.col(self.y_col).alias("label"))
         self._rows = self._keep(rows)
         sizes = self._rows.agg(F.count_if(F.col("split") == TRAIN).alias("t"), F.count_if(F.col("split") == VAL).alias("v")).first()
         self.n_train, self.n_val = int(sizes["t"]), int(sizes["v"])
@@ -115,7 +120,9 @@ class Experiment:
     def docs(self, ts: TextSettings) -> DataFrame:
         """Rows with ``text_used`` (after the rewrite) and their ``terms`` array."""
         if ts not in self._docs:
-            text = REWRITES[ts.rewrite]() if ts.rewrite else F.col("text")
+            text = F.col("text")
+            if ts.rewrite:
+                text = ts.rewrite(text) if callable(ts.rewrite) else REWRITES[ts.rewrite]()
             base = self._rows.withColumn("text_used", text)
             terms = char_ngrams("text_used") if ts.analyzer == "char" else word_ngrams("text_used", ts.ngram_max)
             self._docs[ts] = self._keep(base.withColumn("terms", terms))
@@ -135,13 +142,17 @@ class Experiment:
         return model.transform(self.docs(cfg.text), "terms", "tfidf"), model
 
     def assembled(self, cfg: RunConfig, tfidf: TfidfModel | None = None) -> tuple[DataFrame, int]:
-        """Feature vectors of the run's blocks (``tfidf``, ``stats``, ``flag``) and their width."""
+        """Feature vectors of the run's blocks and their width.
+
+        Blocks are ``tfidf``, ``stats``, ``flag``, ``date``, and ``sponsor`` and ``state`` with one 0/1
+        column for each value that training rows have.
+        """
         df = self.docs(cfg.text)
         inputs, width = [], 0
         if "tfidf" in cfg.blocks:
             df, tfidf = self.tfidf_features(cfg, tfidf)
             inputs.append("tfidf")
-            width += tfidf.size
+            width += tfidf.width
         if "stats" in cfg.blocks:
             stats = text_stats("text_used")
             df = df.select("*", *[stats[n].alias(n) for n in TEXT_STAT_NAMES])
@@ -152,6 +163,16 @@ class Experiment:
             df = flag_top_sponsors(df, top)
             inputs.append("is_top")
             width += 1
+        for column in ("sponsor", "state"):
+            if column in cfg.blocks:
+                df, size = one_hot(df, self._rows.filter(F.col("split") == TRAIN), column, f"_{column}")
+                inputs += [f"_{column}"] if size else []
+                width += size
+        if "date" in cfg.blocks:
+            dates = date_features("delivery_start")
+            df = df.select("*", *[c.alias(name) for name, c in dates.items()])
+            inputs += list(dates)
+            width += len(dates)
         return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(df), width
 
     def evaluate(self, predictions: DataFrame) -> dict:
@@ -175,6 +196,26 @@ class Experiment:
 
     # -- models -----------------------------------------------------------------
 
+    def run(self, cfg: RunConfig) -> tuple[dict, DataFrame]:
+        """Fit and score any run with fixed predictions; returns its record and its validation predictions."""
+        if cfg.model == "svd_ridge":
+            return self.run_svd_model(cfg, self.svd(cfg)[0], cfg.model)
+        return self.run_linear(cfg)
+
+    def run_all(self, configs: Iterable[RunConfig], parallel: int = 4) -> dict[str, dict]:
+        """Records of several linear runs by name, ``parallel`` at a time; runs with equal settings are fitted once."""
+        def settings(cfg: RunConfig) -> RunConfig:
+            return replace(cfg, name="", description="", axis="")
+
+        configs = list(configs)
+        for text in {cfg.text for cfg in configs}:
+            self.train_counts(text).count()
+        different = list({settings(cfg): cfg for cfg in configs}.values())
+        run = inheritable_thread_target(self.table.sparkSession)(lambda cfg: self.run_linear(cfg)[0])
+        with ThreadPool(parallel) as pool:
+            found = dict(zip(map(settings, different), pool.map(run, different, chunksize=1)))
+        return {cfg.name: {**found[settings(cfg)], "description": cfg.description, "axis": cfg.axis} for cfg in configs}
+
     def ridge_predictions(self, cfg: RunConfig, tfidf: TfidfModel | None = None) -> DataFrame:
         feats, width = self.assembled(cfg, tfidf)
         fitted = fit_ridge_cg(feats.filter(F.col("split") == TRAIN), width, "features", "label", cfg.alpha)
@@ -203,7 +244,7 @@ class Experiment:
         feats, tfidf = self.tfidf_features(cfg)
         train = feats.filter(F.col("split") == TRAIN).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            model = fit_svd(train, "tfidf", tfidf.size, k)
+            model = fit_svd(train, "tfidf", tfidf.width, k)
         finally:
             train.unpersist()
         self._svd_width = model.k
@@ -255,6 +296,21 @@ TEXT_VARIANT_RUNS = (
     replace(WIDE, name="P4", analyzer="char", axis="text", description="character 3-5-grams"),
 )
 
+MODEL_RUNS = (
+    replace(WIDE, name="M1", model="lasso", alpha=0.001, axis="model"),
+    replace(WIDE, name="M2", model="elasticnet", alpha=0.001, axis="model"),
+    replace(WIDE, name="M3", model="svd_ridge", axis="model"),
+)
+
+CONTEXT_RUNS = (
+    RunConfig("T", axis="context"),
+    RunConfig("TS", blocks=("tfidf", "sponsor"), axis="context"),
+    RunConfig("TG", blocks=("tfidf", "state"), axis="context"),
+    RunConfig("TD", blocks=("tfidf", "date"), axis="context"),
+    RunConfig("TSGD", blocks=("tfidf", "sponsor", "state", "date"), axis="context"),
+    RunConfig("SGD", blocks=("sponsor", "state", "date"), axis="context"),
+)
+
 ABLATION_RUNS = (
     replace(WIDE, name="F1", blocks=("tfidf", "stats"), axis="features", description="TF-IDF and text statistics"),
     replace(WIDE, name="F2", blocks=("tfidf", "flag"), axis="features", description="TF-IDF and top-sponsor flag"),

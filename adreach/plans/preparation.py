@@ -28,15 +28,15 @@ def ads_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ads_export")
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared modelling table of the export (lazy, not stored)."""
-    return prep.prepare_ads(ads_export(spark, data_dir))
+def prepared(spark: SparkSession, data_dir: str, **rules: int | None) -> DataFrame:
+    """The prepared modelling table of the export (lazy, not stored); ``rules`` as for ``prepare_ads``."""
+    return prep.prepare_ads(ads_export(spark, data_dir), **rules)
 
 
-def stored_prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def stored_prepared(spark: SparkSession, data_dir: str, **rules: int | None) -> tuple[DataFrame, str]:
     """Prepare the export, store it by split and return the reloaded table and its path."""
     path = work_path(spark, "processed")
-    write_processed_table(prepared(spark, data_dir), path)
+    write_processed_table(prepared(spark, data_dir, **rules), path)
     return read_processed(spark, path), path
 
 

@@ -32,9 +32,15 @@ def write_processed_table(prepared: DataFrame, path: str) -> None:
     prepared.select(*COLUMNS).write.mode("overwrite").partitionBy("split").parquet(path)
 
 
-def read_processed(spark: SparkSession, path: str, splits: tuple[str, ...] | None = None) -> DataFrame:
-    """Reload the table with fixed types; ``splits`` reads only those split folders."""
-    df = spark.read.schema(PROCESSED_SCHEMA).parquet(path)
+def read_processed(
+    spark: SparkSession, path: str, splits: tuple[str, ...] | None = None, id_type: T.DataType = T.LongType()
+) -> DataFrame:
+    """Reload the table with fixed types; ``splits`` reads only those split folders.
+
+    ``id_type`` is the type of ``row_no``: a table made from ads instead of export rows holds their ids.
+    """
+    schema = T.StructType([T.StructField("row_no", id_type), *PROCESSED_SCHEMA.fields[1:]])
+    df = spark.read.schema(schema).parquet(path)
     if splits:
         df = df.filter(F.col("split").isin(*splits))
     return df.select(*COLUMNS)
