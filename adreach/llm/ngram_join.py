@@ -207,15 +207,20 @@ def similar_documents(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "grams"])
 
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).join(near, "doc_id", "left_semi")
-    found = rows.mapInArrow(sets, "doc_id bigint, grams array<bigint>").groupBy("doc_id")
-    found = found.agg(F.array_distinct(F.flatten(F.collect_set("grams"))).alias("grams")).checkpoint()
-
-    grams = found.select("doc_id", F.explode("grams").alias("gram"))
+    found = rows.mapInArrow(sets, "doc_id bigint, grams array<bigint>")
+    # Only rows that repeat a doc_id have to meet.
+    if rows.count() > near.count():
+        found = found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("grams"))).alias("grams"))
+    found = found.checkpoint()
+
+    # Counting n-grams and joining the counts back share this one shuffle.
+    grams = found.select("doc_id", F.explode("grams").alias("gram")).repartition("gram")
     often = grams.groupBy("gram").agg(F.count("gram").alias("often")).filter("often > 1")
     ranked = grams.join(often, "gram").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("often", "gram"))).alias("ranked"))
-    n = F.size("grams")
+    n = F.col("size")
     first = n - F.ceil(n * percent / 100) + 1 - (n - F.size("ranked"))
-    starts = found.join(ranked, "doc_id").filter(first > 0).select("doc_id", F.explode(F.slice("ranked", F.lit(1), first.cast("int"))).alias("start"))
+    # The sizes go into this join, not the sets themselves.
+    starts = found.select("doc_id", F.size("grams").alias("size")).join(ranked, "doc_id").filter(first > 0).select("doc_id", F.explode(F.slice("ranked", F.lit(1), first.cast("int"))).alias("start"))
     starts = starts.select("doc_id", "start.gram")
     meet = starts.join(starts.groupBy("gram").agg(F.min("doc_id").alias("b")), "gram").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
     blocks = components(meet)
