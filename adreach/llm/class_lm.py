@@ -186,6 +186,7 @@ def classify_words(docs: DataFrame, counts: DataFrame, model: ClassModel) -> Dat
     """``word, n, kind``: the class of every word of ``counts``; those without a unit of their own get it from their neighbours."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
+    # A near value below twice the classes is a class after or before the word, any other one both.
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         sides = 2 * CLASSES
@@ -205,7 +206,7 @@ def classify_words(docs: DataFrame, counts: DataFrame, model: ClassModel) -> Dat
                 counted = common & (unit >= SINGLE)
                 total += np.bincount((at[counted] * sides + near[:, counted]).ravel(), minlength=len(total))
                 rare = np.flatnonzero(~common)
-                near, word = near[:, rare].ravel(), np.tile(words.hashes[rare], 2)
+                near, word = sides + near[0, rare] * CLASSES + near[1, rare] - CLASSES, words.hashes[rare]
                 order, new = grouped(near, word)
                 first = np.flatnonzero(new)
                 yield packed(word[order[first]], near[order[first]], np.diff(np.append(first, len(order))))
@@ -222,19 +223,25 @@ def classify_words(docs: DataFrame, counts: DataFrame, model: ClassModel) -> Dat
                 single = (model.words[at] == word) & (model.units[at] >= 0)
                 own = model.own[np.where(single, model.units[at], SINGLE + part.column("ending").to_numpy())]
                 sides = np.zeros((len(part), 2 * CLASSES))
-                for i, found in enumerate(part.column("found").to_pylist()):
-                    for f in found or ():
-                        sides[i, f["near"]] = f["n"]
+                found = part.column("found")
+                row = np.repeat(np.arange(len(part)), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                near, n = (found.flatten().field(c).to_numpy() for c in ("near", "n"))
+                one = near < 2 * CLASSES
+                np.add.at(sides, (row[one], near[one]), n[one])
+                after, before = np.divmod(near[~one] - 2 * CLASSES, CLASSES)
+                np.add.at(sides, (row[~one], after), n[~one])
+                np.add.at(sides, (row[~one], CLASSES + before), n[~one])
                 kind = np.where(single, own, best_classes(model.moves, sides[:, :CLASSES], sides[:, CLASSES:]))
                 yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array(kind.astype(np.int64))], names=["word", "n", "kind"])
 
     near = docs.select(utf8("text").alias("text")).mapInArrow(neighbours, "word bigint, near bigint, n bigint")
-    near = near.groupBy("word", "near").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("found"))
+    # Words that are counted here are either rare or come once from each task, so no word is hot.
+    near = near.repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("found"))
     return counts.join(near, "word", "left").select("word", "ending", "n", "found").mapInArrow(choose, "word bigint, n bigint, kind bigint")
 
 
 def class_sequences(docs: DataFrame, classes: DataFrame, model: ClassModel) -> DataFrame:
-    """``doc_id, tokens, known, emitted, kinds`` per row of ``docs``: the class of each of its words and its end, a byte each.
+    """``doc_id, learn, tokens, known, emitted, kinds`` per row of ``docs``: the class of each of its words and its end, a byte each.
 
     ``emitted`` sums the log10 counts of the words, ``known`` counts those that ``classes`` has.
     """
@@ -256,43 +263,42 @@ def class_sequences(docs: DataFrame, classes: DataFrame, model: ClassModel) -> D
                 ends = words.first + np.arange(n + 1)
                 rare = np.flatnonzero(~common)
                 cuts = np.searchsorted(text[rare], np.arange(n + 1)).astype(np.int32)
-                places = (rare - words.first[text[rare]]).astype(np.int64)
+                places = (rare - words.first[text[rare]]).astype(np.int32)
                 columns = [
                     words.counts + 1, np.bincount(text[common], minlength=n) + (end > 0),
                     np.bincount(text[common], np.log10(model.counts[at[common]] + ADD), n) + np.log10(end + ADD),
-                    [row[a:b].tobytes() for a, b in zip(ends, ends[1:])],
+                    [row[a:b].tobytes() for a, b in zip(ends, ends[1:])], np.diff(cuts).astype(np.int64),
                 ]
                 rares = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (words.hashes[rare].view(np.int64), places)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, n), batch.column("row").slice(lo, n), *map(pa.array, columns), *rares], names=names)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(lo, n) for c in ("doc_id", "row", "learn")), *map(pa.array, columns), *rares], names=names)
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known, emitted, kinds = batch.column("known").to_numpy().copy(), batch.column("emitted").to_numpy().copy(), batch.column("kinds").to_pylist()
-            for i, found in enumerate(batch.column("found")):
-                rare = batch.column("rare")[i].values.to_numpy()
-                if not len(rare):
-                    continue
-                n = np.zeros(len(rare))
-                if found.is_valid:
-                    word, count, kind = (found.values.field(c).to_numpy() for c in ("word", "n", "kind"))
-                    order = np.argsort(word)
-                    at = order[np.minimum(np.searchsorted(word, rare, sorter=order), len(word) - 1)]
-                    seen = word[at] == rare
-                    n[seen] = count[at[seen]]
-                    row = np.frombuffer(kinds[i], np.uint8).copy()
-                    row[batch.column("places")[i].values.to_numpy()[seen]] = kind[at[seen]]
-                    kinds[i] = row.tobytes()
-                known[i] += np.count_nonzero(n)
-                emitted[i] += np.log10(n + ADD).sum()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), *map(pa.array, (known, emitted)), pa.array(kinds, pa.binary())], names=names[:1] + names[2:6])
-
-    names = ["doc_id", "row", "tokens", "known", "emitted", "kinds", "rare", "places"]
-    ddl = "doc_id bigint, tokens bigint, known bigint, emitted double, kinds binary"
-    rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.monotonically_increasing_id().alias("row"))
-    rows = rows.mapInArrow(look_up, f"{ddl.replace(',', ', row bigint,', 1)}, rare array<bigint>, places array<bigint>").checkpoint()
-    found = rows.select("row", F.explode(F.array_distinct("rare")).alias("word")).join(classes, "word")
-    found = found.groupBy("row").agg(F.collect_list(F.struct("word", "n", "kind")).alias("found"))
-    return rows.join(found, "row", "left").mapInArrow(fill_in, ddl)
+            kinds, found = batch.column("kinds").to_pylist(), batch.column("found")
+            count = found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            place, kind = np.divmod(found.flatten().to_numpy(), CLASSES)
+            ends = np.cumsum(count)
+            for i in np.flatnonzero(count):
+                row = np.frombuffer(kinds[i], np.uint8).copy()
+                row[place[ends[i] - count[i] : ends[i]]] = kind[ends[i] - count[i] : ends[i]]
+                kinds[i] = row.tobytes()
+            unseen = batch.column("rares").to_numpy() - count
+            emitted = batch.column("emitted").to_numpy() + batch.column("logs").fill_null(0).to_numpy(zero_copy_only=False) + unseen * np.log10(ADD)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "learn", "tokens")), pa.array(batch.column("known").to_numpy() + count), pa.array(emitted), pa.array(kinds, pa.binary())],
+                names=["doc_id", "learn", "tokens", "known", "emitted", "kinds"],
+            )
+
+    names = ["doc_id", "row", "learn", "tokens", "known", "emitted", "kinds", "rares", "words", "places"]
+    ddl = "doc_id bigint, learn boolean, tokens bigint, known bigint, emitted double, kinds binary"
+    rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.monotonically_increasing_id().alias("row"), "learn")
+    rows = rows.mapInArrow(look_up, f"{ddl.replace(',', ', row bigint,', 1)}, rares bigint, words array<bigint>, places array<int>").checkpoint()
+    # Rare words travel to their classes with their places, so that only places and classes come back.
+    rare = rows.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("places").alias("place")))).join(classes, "word")
+    found = rare.groupBy("row").agg(
+        F.collect_list(F.col("place").cast("long") * CLASSES + F.col("kind")).alias("found"), F.sum(F.log10(F.col("n") + ADD)).alias("logs")
+    )
+    return rows.drop("words", "places").join(found, "row", "left").mapInArrow(fill_in, ddl)
 
 
 def _steps(kinds: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -303,13 +309,15 @@ def _steps(kinds: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.append(end, kind[:-1])[: len(kind)], kind, text
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text) with its log10 probabilities, learned from ``training``.
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text) with its log10 probabilities, learned from the rows that ``learn`` picks.
 
     ``base_score`` is that of single words, ``score`` that of the class model. A null text is empty:
     its only token is its end.
     """
     shared_dir(docs.sparkSession)
+    docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    training = docs.filter("learn")
     counts = count_words(training).checkpoint()
     model = fit_classes(training, counts)
     classes = classify_words(training, counts, model).checkpoint()
@@ -322,7 +330,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             total += np.bincount(before * CLASSES + kind, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
 
-    found = class_sequences(training, classes, model).select("kinds").mapInArrow(pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    sequences = class_sequences(docs, classes, model).checkpoint()
+    found = sequences.filter("learn").select("kinds").mapInArrow(pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     moves = np.zeros(CLASSES * CLASSES)
     moves[found["pair"].astype(int)] = found["n"]
     moves = moves.reshape(CLASSES, CLASSES)
@@ -340,7 +349,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "tokens", "known", "emitted")), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "emitted", "score"])
 
     plain = float(np.log10(total + ADD * (distinct + 1)))
-    rows = class_sequences(docs, classes, model).mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, emitted double, score double")
+    rows = sequences.mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, emitted double, score double")
     return rows.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("emitted") - F.col("n_tokens") * plain).alias("base_score"), "score",
@@ -355,4 +364,4 @@ def held_out(doc_id: Column) -> Column:
 def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under the class model and under single-word frequencies."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_texts(docs, docs.filter(~held_out(F.col("doc_id")))).withColumn("held_out", held_out(F.col("doc_id")))
+    return score_texts(docs, ~held_out(F.col("doc_id"))).withColumn("held_out", held_out(F.col("doc_id")))

@@ -40,17 +40,16 @@ def test_word_scores_match_counts_and_classes_help(spark):
 
     texts = sentences(KEL, 30) + sentences(ZOT, 30)
     docs = spark.createDataFrame(list(enumerate(texts)) + [(99, None), (100, "never seen Kelun")], "doc_id long, text string")
-    training = docs.filter("doc_id < 60")
     counts = Counter(w for t in texts for w in [*t.split(), None])
     total, kinds = sum(counts.values()), len(counts)
-    got = {r["doc_id"]: r for r in score_texts(docs, training).collect()}
+    got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") < 60).collect()}
     for doc, text in [*enumerate(texts), (99, ""), (100, "never seen kelun")]:
         words = [*text.split(), None]
         want = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
         assert math.isclose(got[doc]["base_score"], want, rel_tol=1e-9)
         assert (got[doc]["n_tokens"], got[doc]["n_known"], got[doc]["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
-    assert score_texts(docs.limit(0), docs.limit(0)).count() == 0
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
@@ -64,14 +63,14 @@ def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
     assert len(kinds) == 2007
     p, q = ({kinds[int(w)] for w in scan([f"{x}at".encode(), *(f"{x}{i}zz".encode() for i in range(600))]).hashes.view("int64")} for x in "pq")
     assert len(p) == len(q) == 1 and p != q
-    assert score_texts(docs, docs).filter("n_known = n_tokens").count() == len(texts)
+    assert score_texts(docs, F.lit(True)).filter("n_known = n_tokens").count() == len(texts)
 
 
 def test_the_end_counts_where_many_words_are_commoner(spark, monkeypatch):
     import math
 
     monkeypatch.setattr("adreach.llm.class_lm.COMMON", 2)
-    got = score_texts(*[spark.createDataFrame([(1, "a a a b b c c")], "doc_id long, text string")] * 2).first()
+    got = score_texts(spark.createDataFrame([(1, "a a a b b c c")], "doc_id long, text string"), F.lit(True)).first()
     assert (got["n_tokens"], got["n_known"]) == (8, 8)
     assert math.isclose(got["base_score"], sum(n * math.log10((n + 0.1) / (8 + 0.1 * 5)) for n in (3, 2, 2, 1)))
 
