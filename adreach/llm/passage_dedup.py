@@ -34,6 +34,9 @@ PIECE_BITS = 7
 # Symbols that each round of refinement adds; SPAN is a multiple of it.
 STEP = 5
 SHARD_BYTES = 4 << 20
+# Digests and anchors are compared in buckets that grow in number, not in size, with the documents.
+BUCKET_DOCS = 10_000
+MIN_BUCKETS = 24
 REPORT_DDL = "struct<n_bytes:bigint,kept:binary,spans:array<struct<start:bigint,end:bigint>>>"
 
 
@@ -330,16 +333,19 @@ def drop_repeated_passages(docs: DataFrame, name: str) -> DataFrame:
     Null texts are empty. Rows with the same doc_id are one document to others, and don't lose what only
     they share; rows without a doc_id lose nothing and take nothing from others.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).withColumn("row", F.xxhash64("text"))
+    shared_dir(docs.sparkSession)
+    buckets = max(MIN_BUCKETS, docs.count() // BUCKET_DOCS)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text")).withColumn("row", F.coalesce(F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0)))
+    # The hash tells rows of one doc_id apart; 32 bits do, and travel with every anchor. Both joins below take the texts by a key that is never null, so they share one shuffle of the texts.
+    keyed = texts.withColumn("own", F.coalesce("doc_id", F.lit(0)))
     long = texts.filter(F.col("doc_id").isNotNull() & (F.length("text") >= SPAN))
     ddl = "doc_id bigint, row bigint, kind int, found binary"
     replies = _describe(long, buckets).groupBy("kind", "bucket").applyInArrow(_resolve, ddl).checkpoint()
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Dropped here: a filter before the join would keep it from sharing the shuffle.
+            batch = batch.filter(batch.column("doc_id").is_valid())
             texts, gone, shared = (batch.column(c).to_pylist() for c in ("text", "gone", "shared"))
             found = [(i, *c) for i, reply in enumerate(zip(texts, gone, shared)) for c in _contexts(*reply)]
             number, *values, context = zip(*found) if found else ((), (), (), (), ())
@@ -349,13 +355,14 @@ def drop_repeated_passages(docs: DataFrame, name: str) -> DataFrame:
 
     def per_row(rows: DataFrame) -> DataFrame:
         gone, shared = (F.collect_list(F.when(F.col("kind") == k, F.col("found"))) for k in (0, 1))
-        return rows.groupBy("doc_id", "row").agg(gone.alias("gone"), shared.alias("shared")).hint("shuffle_hash")
+        return rows.groupBy(F.coalesce("doc_id", F.lit(0)).alias("own"), "row").agg(gone.alias("gone"), shared.alias("shared")).hint("shuffle_hash")
 
-    asked = texts.join(per_row(replies).filter(F.size("shared") > 0), ["doc_id", "row"])
+    asked = keyed.join(per_row(replies).filter(F.size("shared") > 0), ["own", "row"]).drop("own")
     near = asked.mapInArrow(contexts, "doc_id bigint, row bigint, anchor bigint, at bigint, start bigint, context binary")
-    near = near.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(16 * buckets))).drop("anchor")
+    near = near.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(32 * buckets))).drop("anchor")
     spans = near.groupBy("bucket").applyInArrow(_compare, ddl)
-    joined = texts.join(per_row(replies.filter("kind = 0").unionByName(spans)), ["doc_id", "row"], "left").select("doc_id", "text", "gone")
+    joined = keyed.join(per_row(replies.filter("kind = 0").unionByName(spans)), ["own", "row"], "left")
+    joined = joined.select("doc_id", "text", F.when(F.col("doc_id").isNotNull(), F.col("gone")).alias("gone"))
     out = add_column(joined, [F.col("text"), F.col("gone")], name, REPORT_DDL, lambda t, g: pa.array([_report(*x) for x in zip(t, g)], _REPORT))
     return out.withColumn("text", F.col("text").cast("string"))
 
