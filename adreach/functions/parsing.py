@@ -22,6 +22,10 @@ LOWER_KEYS = ("lower_bound", "lower", "min")
 UPPER_KEYS = ("upper_bound", "upper", "max")
 REGION_KEYS = ("region", "name", "state")
 
+# A dict of just a lower and an upper bound, both numbers other than a bare 0: its numbers are its bounds, in order.
+_VALUE = rf"""(?:'{NUMBER_IN_TEXT}'|"{NUMBER_IN_TEXT}"|[1-9][0-9]{{0,14}})"""
+PLAIN_DICT = rf"""^\{{ *["'](?:{"|".join(LOWER_KEYS)})["'] *: *{_VALUE} *, *["'](?:{"|".join(UPPER_KEYS)})["'] *: *{_VALUE} *\}}$"""
+
 
 def plain_number(c: Column) -> Column:
     """The text as a double when it is a plain number (whitespace allowed around it), else null."""
@@ -96,20 +100,20 @@ def _bounds(s: Column) -> Column:
 
         return let(picks, numbers)
 
+    def number(x: Column) -> Column:
+        return F.regexp_replace(x, ",", "").try_cast("double")
+
     def from_text(found: Column) -> Column:
         up = F.when(F.size(found) == 1, F.get(found, 0)).otherwise(F.get(found, 1))
-        return F.struct(F.get(found, 0).alias("lower"), up.alias("upper"))
+        return F.struct(number(F.get(found, 0)).alias("lower"), number(up).alias("upper"))
 
-    found = F.transform(
-        F.regexp_extract_all(s, F.lit(NUMBER_IN_TEXT), 0), lambda x: F.regexp_replace(x, ",", "").try_cast("double")
-    )
-    dict_part = let(F.when(s.startswith("{") & s.endswith("}"), parse_loose_json(s)), from_dict)
-    none = F.struct(F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
-    return (
-        F.when(s == "", none)
-        .when(F.coalesce(dict_part["ok"], F.lit(False)), F.struct(dict_part["lower"].alias("lower"), dict_part["upper"].alias("upper")))
-        .otherwise(let(found, from_text))
-    )
+    in_text = let(F.regexp_extract_all(s, F.lit(NUMBER_IN_TEXT), 0), from_text)
+    other_dict = s.startswith("{") & s.endswith("}") & ~s.rlike(PLAIN_DICT)
+
+    def from_parsed(d: Column) -> Column:
+        return F.when(d["ok"], F.struct(d["lower"].alias("lower"), d["upper"].alias("upper"))).otherwise(in_text)
+
+    return F.when(other_dict, let(let(parse_loose_json(s), from_dict), from_parsed)).otherwise(in_text)
 
 
 def range_bounds(c: Column | str) -> Column:

@@ -102,18 +102,28 @@ def split_key_parts(id_col: str | None, text: Column, sponsor: Column, start: Co
 
 
 def _typed(df: DataFrame, id_col: str | None) -> DataFrame:
-    """Resolved roles parsed into typed modelling columns, all rows kept."""
+    """Resolved roles parsed into typed modelling columns, all rows kept.
+
+    What the filters of the modelling table read is parsed into one struct and unpacked by ``inline``:
+    no filter moves below that, so each value is parsed once, and the other columns only for rows kept.
+    """
     r = resolve_ad_columns(df, id_col)
     keep = [id_col] if id_col else []
-    return r.select(
+    checked = F.struct(
+        clean_text("text").alias("_text"),
+        range_midpoint("impressions").alias("impressions_mid"),
+        parse_delivery_start("date").alias("delivery_start"),
+    )
+    return r.select(*keep, "sponsor", "state", "spend", F.inline(F.array(checked))).select(
         *keep,
-        clean_text("text").alias("text"),
-        F.col("sponsor"),
+        F.col("_text").alias("text"),
+        "sponsor",
         extract_state("state").alias("state"),
-        range_midpoint("impressions").alias("impressions_mid"),
+        "impressions_mid",
         range_midpoint("spend").alias("spend_mid"),
-        parse_delivery_start("date").alias("delivery_start"),
-    ).withColumn("log_impressions_mid", F.log1p("impressions_mid"))
+        "delivery_start",
+        F.log1p("impressions_mid").alias("log_impressions_mid"),
+    )
 
 
 def _reason(has_date: bool, min_year: int | None, max_year: int | None, min_text_len: int) -> Column:
