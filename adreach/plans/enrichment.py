@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adreach.functions.parsing import parse_amount
 from adreach.functions.text import normalise_name
 from adreach.operators import enrich
-from adreach.plans.preparation import modelling_table
+from adreach.operators.repair import repair_names
+from adreach.plans.preparation import ads_export, modelling_table
 from adreach.session import work_path
 from adreach.sources.tables import read_table
 
@@ -96,3 +98,25 @@ def enrich_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def advertiser_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enrich.enrich_ads(modelling_table(spark, data_dir), advertiser_report(spark, data_dir))
     return enrich.advertiser_match_rate(enriched)
+
+
+def repair_sponsors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give ads whose sponsor is only a link the page's name in the log, with the advertiser totals of that name.
+
+    Logs how many ads match an advertiser before and after, and stores the enriched table.
+    """
+    totals = ("adv_total_spend_usd", "adv_total_ads")
+    table = modelling_table(spark, data_dir).select("row_no", "sponsor", "split")
+    pages = ads_export(spark, data_dir).select("row_no", "page_id")
+    advertisers = enrich.top_spend_per_advertiser(advertiser_report(spark, data_dir))
+    repaired = repair_names(table.join(pages, "row_no"), read_table(spark, data_dir, "ad_log"))
+    # The join reads the name from the column "sponsor".
+    named = repaired.select("row_no", F.col("sponsor").alias("original"), "split", F.col("name").alias("sponsor"), "repaired")
+    enriched = enrich.join_advertisers(named, advertisers, *totals)
+    path = work_path(spark, "repaired")
+    enriched.select("row_no", F.col("original").alias("sponsor"), "split", F.col("sponsor").alias("name"), "repaired", *totals).write.parquet(path)
+    stored = spark.read.parquet(path)
+    for when, ads in (("before", enrich.join_advertisers(table, advertisers, *totals)), ("after", stored)):
+        rate = enrich.advertiser_match_rate(ads).first()
+        log.info("advertiser match %s the repair: %s of %s ads", when, rate["matched"], rate["total"])
+    return stored
