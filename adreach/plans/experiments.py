@@ -30,7 +30,7 @@ from adreach.features.tfidf import TfidfModel, fit_tfidf, term_counts
 from adreach.functions.text import TEXT_STAT_NAMES, length_bucket, remove_stopwords, sponsor_prefix, text_stats
 from adreach.models.linear import fit_elastic_net, fit_lasso
 from adreach.models.ridge import fit_ridge_cg
-from adreach.models.trees import fit_boosted_trees
+from adreach.models.trees import fit_calibrated_trees
 from adreach.operators.prepare import TRAIN, VAL, select_split
 from adreach.operators.scoring import score
 from adreach.operators.sponsors import flag_top_sponsors, sponsor_ad_counts, top_sponsors
@@ -253,13 +253,13 @@ class Experiment:
 
     def run_svd_model(self, cfg: RunConfig, scored: DataFrame, kind: str) -> tuple[dict, DataFrame]:
         started = time.perf_counter()
-        train = scored.filter(F.col("split") == TRAIN).select(F.col("svd").alias("features"), "label").persist(StorageLevel.MEMORY_AND_DISK)
+        train = scored.filter(F.col("split") == TRAIN).select("row_no", F.col("svd").alias("features"), "label").persist(StorageLevel.MEMORY_AND_DISK)
         val = scored.filter(F.col("split") == VAL).withColumnRenamed("svd", "features")
         try:
             if kind == "svd_ridge":
                 preds = fit_ridge_cg(train, self._svd_width, "features", "label", cfg.alpha).predict(val)
             else:
-                preds = fit_boosted_trees(train, "features", "label").transform(val)
+                preds = fit_calibrated_trees(train).predict(val)
             metrics = self.evaluate(preds)
         finally:
             train.unpersist()
