@@ -8,7 +8,6 @@ with a penalty for each switch, labels spans of mixed-language text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ _SCRIPT[[*range(65, 91), *range(97, 123)]] = 1
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +130,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, name: str) -> DataFra
         scores = model.word_scores(words) if model.names and len(words.start) else None
         size = words.end - words.start
         for text, lo, hi in zip(texts, words.first[:-1], words.first[1:]):
-            if scores is None or lo == hi or not _LETTER.search(text.decode()):
+            if scores is None or lo == hi or not any(map(str.isalpha, text.decode())):
                 out.append({"lang": UNKNOWN, "score": 0.0, "spans": []})
                 continue
             path = model.path(scores[lo:hi])

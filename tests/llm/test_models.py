@@ -27,6 +27,12 @@ def test_languages_and_mixed_spans(spark):
     assert label_languages(spark.createDataFrame(asked, "doc_id long, text string"), nothing, "f").filter("f.lang <> 'und'").count() == 0
 
 
+def test_digits_of_any_kind_are_no_letters(spark):
+    model = fit_languages(spark.createDataFrame([(1, KEL, "kel")], "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(0, "½ m² ³"), (1, "½ ² Ⅷ ٣ _"), (2, "² ª")], "doc_id long, text string")
+    assert {r["doc_id"]: r["f"]["lang"] for r in label_languages(asked, model, "f").collect()} == {0: "kel", 1: "und", 2: "kel"}
+
+
 def test_a_rare_language_is_learned_from_a_sample(spark):
     rows = [(i, t, "kel") for i, t in enumerate(sentences(KEL, 3000))] + [(5000 + i, t, "zot") for i, t in enumerate(sentences(ZOT, 3))]
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_docs=30)
