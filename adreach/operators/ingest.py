@@ -19,6 +19,9 @@ from adreach.sources.ads import AD_FIELD_NAMES
 
 NON_WORD = r"[^\p{L}\p{N}_]"
 
+# Up to this many search terms are sent to the texts; with more, both are shuffled by the words.
+SENT_TERMS = 200_000
+
 
 def valid_id(c: Column | str = "id") -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -215,13 +218,14 @@ def term_hits(ads: DataFrame, terms: DataFrame, text_col: str = "text", id_col:
     lowered = terms.select("pos", F.lower("term").alias("phrase"))
     lowered = lowered.withColumn("words", F.regexp_extract("phrase", f"(?s){WORD_CHAR}(?:.*{WORD_CHAR})?", 0)).filter("words <> ''")
     words_per_term = F.size(F.regexp_extract_all(F.col("phrase"), F.lit(f"{WORD_CHAR}+"), 0))
-    longest, with_signs = lowered.agg(F.max(words_per_term), F.count_if(F.col("words") != F.col("phrase"))).first()
+    longest, with_signs, n_terms = lowered.agg(F.max(words_per_term), F.count_if(F.col("words") != F.col("phrase")), F.count("phrase")).first()
     texts = ads.select(id_col, F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("_text"))
     spans = texts.select(id_col, F.explode(_word_spans(F.col("_text"), int(longest or 1))).alias("words"))
-    hits = spans.join(lowered, "words")
+    # Spark takes the spans to be as small as the stored texts, so without a hint it may gather them all on the driver.
+    hits = spans.join(lowered.hint("broadcast" if n_terms <= SENT_TERMS else "merge"), "words")
     if with_signs:
         whole = F.concat(F.lit(f"(?<!{WORD_CHAR})\\Q"), "phrase", F.lit(f"\\E(?!{WORD_CHAR})"))
-        found = hits.filter("words <> phrase").join(texts, id_col).filter(F.regexp("_text", whole)).drop("_text")
+        found = hits.filter("words <> phrase").join(texts.hint("merge"), id_col).filter(F.regexp("_text", whole)).drop("_text")
         hits = hits.filter("words = phrase").unionByName(found)
     return hits.select(id_col, "pos", "phrase")
 
