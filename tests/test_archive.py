@@ -1,10 +1,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from adreach.operators.archive import daily_delivery, delivery_by_state, merge_sightings
+from adreach.operators.archive import daily_delivery, delivery_by_state, merge_sightings, search_archive
 from adreach.operators.enrich import collection_coverage
-from adreach.operators.ingest import merge_copies
+from adreach.operators.ingest import merge_copies, parse_search_terms
 from adreach.plans import archive
 from adreach.session import work_path
 from adreach.sources.ads import AD_FIELDS
@@ -135,3 +136,17 @@ def test_coverage_lists_advertisers_of_both_sides(spark, tmp_path):
     nameless = spark.createDataFrame([(1, "5")], "report_row long, spend string")
     with pytest.raises(ValueError):
         collection_coverage(log, nameless)
+
+
+def test_search_sends_terms_to_bodies(spark, scratch):
+    bodies = F.array(F.expr("repeat('early vote ', 200)"))
+    spark.range(2000).select(
+        F.col("id").cast("string").alias("id"), F.lit("2022-05-01").alias("ad_delivery_start_time"),
+        F.lit(None).cast("string").alias("ad_delivery_stop_time"), bodies.alias("ad_creative_bodies"),
+    ).write.parquet(scratch)
+    scope = spark.range(2000).select(F.col("id").cast("string").alias("ad_id"), F.array(F.lit("US")).alias("reached_countries"), F.lit("POLITICAL_AND_ISSUE_ADS").alias("ad_type"))
+    lines = spark.createDataFrame([(i, f"vote {i}") for i in range(300)] + [(300, "vote")], "line_no long, line string")
+    found = search_archive(spark.read.parquet(scratch), scope, parse_search_terms(lines))
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line and "words" in line]
+    assert joins and all("BuildLeft" not in line for line in joins)
+    assert {(r["first_pos"], r["n_terms"]) for r in found.collect()} == {(300, 1)}
