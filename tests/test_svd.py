@@ -38,3 +38,13 @@ def test_close_values_are_found_and_components_end_at_the_rank(spark):
     assert np.allclose(values(X, 100), np.linalg.svd(X, compute_uv=False)[:100], rtol=1e-6)
     exact = np.linalg.svd(repeated, compute_uv=False)[:60]
     assert np.allclose(values(repeated, 100), exact, rtol=1e-6) and len(values(repeated, 100)) == 60
+
+
+def test_values_stay_right_when_the_basis_is_cut_back(spark):
+    rng = np.random.default_rng(7)
+    X = rng.standard_normal((200, 150))  # values lie close together, so many steps are needed
+    df = spark.createDataFrame([(f"ad {i}", Vectors.dense(r)) for i, r in enumerate(X.tolist())], ["id", "tfidf"])
+    model = fit_svd(df, "tfidf", 150, k=8, block=4)
+    assert np.allclose(model.singular_values, np.linalg.svd(X, compute_uv=False)[:8], rtol=1e-5)
+    scores = {r["id"]: r["svd"].toArray() for r in model.project(df, "id", "tfidf").collect()}
+    assert all(np.allclose(scores[f"ad {i}"], X[i] @ model.basis) for i in range(200))
