@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,15 +37,20 @@ def word_ngrams(text: Column | str, n_max: int = 2, n_min: int = 1) -> Column:
 
 def char_ngrams(text: Column | str, n_min: int = 3, n_max: int = 5) -> Column:
     """Character ``n_min``..``n_max``-grams inside each white-space word padded with one space
-    on each side; a padded word of length ``L`` gives lengths ``n_min``..``min(n_max, L)``."""
-    def grams(word: Column) -> Column:
-        def per_padded(p: Column) -> Column:
-            size = F.length(p)
-            lengths = F.sequence(F.lit(n_min), F.least(F.lit(n_max), size))
-            return F.flatten(
-                F.transform(lengths, lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.substring(p, i, n)))
-            )
-
-        return let(F.concat(F.lit(" "), word, F.lit(" ")), per_padded)
-
-    return F.flatten(F.transform(split_words(text), grams))
+    on each side; a padded word of length ``L`` gives lengths ``n_min``..``min(n_max, L)``.
+
+    A word that occurs often in a batch of rows is cut up once.
+    """
+    def cut(word: str) -> list[str]:
+        padded = f" {word} "
+        return [padded[i:i + n] for n in range(n_min, n_max + 1) for i in range(len(padded) - n + 1)]
+
+    @F.arrow_udf("array<string>")
+    def grams(words: pa.Array) -> pa.Array:
+        coded = words.flatten().dictionary_encode()
+        pieces = pa.array([cut(w) for w in coded.dictionary.to_pylist()], pa.list_(pa.string())).take(coded.indices)
+        ends = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy(zero_copy_only=False))])
+        rows = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))])
+        return pa.ListArray.from_arrays(pa.array(ends[rows].astype(np.int32)), pieces.flatten())
+
+    return grams(split_words(text))

@@ -16,33 +16,40 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adreach.functions.parsing import let
 from adreach.operators.ordering import positions
 
 # Vocabularies up to this many terms are broadcast to the long-form join.
 BROADCAST_VOCAB_LIMIT = 200_000
 
 
-def _counted(terms: Column) -> Column:
-    """``(term, count)`` of the different terms of an array that is not empty; equal terms stand together once sorted."""
-    def runs(ordered: Column) -> Column:
-        first = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
-        return let(first, lambda starts: F.transform(starts, lambda i, k: F.struct(
-            F.get(ordered, i).alias("term"), (F.coalesce(F.get(starts, k + 1), F.size(ordered)) - i).cast("long").alias("count")
-        )))
+COUNTED = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())]))
 
-    return let(F.array_sort(terms), runs)
+
+@F.arrow_udf(COUNTED)
+def _counted(terms: pa.Array) -> pa.Array:
+    """Each row's different terms with their numbers of occurrences; no terms for null."""
+    sizes = terms.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    coded = terms.flatten().dictionary_encode()
+    width = max(len(coded.dictionary), 1)
+    pairs = np.repeat(np.arange(len(sizes)), sizes) * width + coded.indices.to_numpy(zero_copy_only=False)
+    found, counts = np.unique(pairs, return_counts=True)
+    ends = np.searchsorted(found, np.arange(len(sizes) + 1) * width).astype(np.int32)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(pa.array(found % width)), pa.array(counts)], ["term", "count"])
+    return pa.ListArray.from_arrays(pa.array(ends), entries)
 
 
 def term_counts(df: DataFrame, id_col: str, terms_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(id, keep..., term, count)``: occurrences of each term in each row, counted within the row without a shuffle."""
-    return df.filter(F.size(terms_col) > 0).select(id_col, *keep, F.inline(_counted(F.col(terms_col))))
+    return df.select(id_col, *keep, F.inline(_counted(F.col(terms_col))))
 
 
 def term_stats(counts: DataFrame) -> DataFrame:
@@ -117,5 +124,10 @@ class TfidfModel:
 
 def fit_tfidf(train_counts: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> TfidfModel:
     """Fit on training term counts; only the kept vocabulary is collected."""
-    rows = sorted(kept_terms(term_stats(train_counts), n_docs, max_features, min_df, max_df).select("term", "df").collect())
+    return tfidf_of_stats(term_stats(train_counts), n_docs, max_features, min_df, max_df)
+
+
+def tfidf_of_stats(stats: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> TfidfModel:
+    """As :func:`fit_tfidf`, from the :func:`term_stats` of the training rows."""
+    rows = sorted(kept_terms(stats, n_docs, max_features, min_df, max_df).select("term", "df").collect())
     return TfidfModel([r["term"] for r in rows], [int(r["df"]) for r in rows], n_docs)

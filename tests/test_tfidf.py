@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from adreach.features.terms import char_ngrams
 from adreach.features.tfidf import fit_tfidf, term_counts
 
 
@@ -33,3 +34,11 @@ def test_terms_are_counted_within_each_row_without_a_shuffle(spark):
     counts = term_counts(spark.createDataFrame(rows, "row_no long, terms array<string>"), "row_no", "terms")
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (4, "c", 1)]
     assert "Exchange" not in counts._jdf.queryExecution().toString()
+
+
+def test_texts_are_cut_up_once_for_counting(spark):
+    texts = spark.createDataFrame([(1, "a go go"), (2, ""), (3, None), (4, "\U0001f600")], "row_no long, text string")
+    counts = term_counts(texts.select("row_no", char_ngrams("text").alias("terms")), "row_no", "terms")
+    expected = {(1, " a "): 1, (1, " go"): 2, (1, "go "): 2, (1, " go "): 2, (4, " \U0001f600 "): 1}
+    assert {(r["row_no"], r["term"]): r["count"] for r in counts.collect()} == expected
+    assert counts._jdf.queryExecution().executedPlan().toString().count("split(") == 1
