@@ -35,3 +35,16 @@ def test_ridge_rejects_empty_training_set(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0]), 1.0)], ["features", "label"]).filter("label > 5")
     with pytest.raises(ValueError):
         fit_ridge_cg(df, 1)
+
+
+def test_features_that_go_along_with_all_others_cost_few_passes(spark):
+    rng = np.random.default_rng(8)
+    n, d = 600, 150
+    X = rng.random((n, d)) * (rng.random((n, d)) < 0.1)
+    X[:, :5] = X[:, 5:].sum(axis=1, keepdims=True) * [5, 4, 3, 2, 1] + rng.normal(0, 0.05, (n, 5))  # such as lengths of the text
+    y = X @ rng.normal(size=d) + rng.normal(0, 0.1, n)
+    df = spark.createDataFrame([(Vectors.dense(x), float(v)) for x, v in zip(X.tolist(), y)], ["features", "label"]).repartition(3)
+    fit = fit_ridge_cg(df, d, tol=1e-9)
+    w, b = _closed_form(X, y, 1.0)
+    assert np.abs(fit.coefficients - w).max() < 1e-6 and fit.intercept == pytest.approx(b, abs=1e-6)
+    assert fit.iterations <= 30
