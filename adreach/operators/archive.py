@@ -52,8 +52,10 @@ def search_archive(
     fits) and ``n_terms`` (how many positions fit), one row per ad.
     """
     start, stop = date_prefix("ad_delivery_start_time"), date_prefix("ad_delivery_stop_time")
-    running = log.filter(valid_id()).filter(overlaps(start, stop, date_min, date_max))
-    bodies = running.join(ads_in_scope(scope, country, ad_type), "id", "left_semi").select("id", F.explode("ad_creative_bodies").alias("body"))
+    running = log.filter(valid_id()).filter(overlaps(start, stop, date_min, date_max)).select("id", "ad_creative_bodies")
+    # Stored declarations are packed so small that Spark would gather all their ids on the driver without the hint.
+    declared = running.join(ads_in_scope(scope, country, ad_type).hint("merge"), "id", "left_semi")
+    bodies = declared.select("id", F.explode("ad_creative_bodies").alias("body")).distinct()
     hits = term_hits(bodies, terms, "body", "id")
     return hits.groupBy("id").agg(F.min("pos").cast("long").alias("first_pos"), F.countDistinct("pos").cast("long").alias("n_terms"))
 

@@ -150,3 +150,13 @@ def test_search_sends_terms_to_bodies(spark, scratch):
     joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line and "words" in line]
     assert joins and all("BuildLeft" not in line for line in joins)
     assert {(r["first_pos"], r["n_terms"]) for r in found.collect()} == {(300, 1)}
+
+
+def test_search_never_gathers_the_declared_ids_on_the_driver(spark, scratch):
+    spark.range(50).select(F.col("id").cast("string").alias("ad_id"), F.array(F.lit("US")).alias("reached_countries"), F.lit("POLITICAL_AND_ISSUE_ADS").alias("ad_type")).write.parquet(scratch)
+    log = log_of(spark, [ad("7", "vote"), ad("7", "vote"), ad("70", "vote")])
+    lines = spark.createDataFrame([(0, "vote")], "line_no long, line string")
+    found = search_archive(log, spark.read.parquet(scratch), parse_search_terms(lines))
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftSemi" in line]
+    assert joins and all("Broadcast" not in line for line in joins)
+    assert rows_of(found) == [("7", 0, 1)]
