@@ -20,8 +20,8 @@ then solve what is left (the Schur complement), which takes about half as many p
 
 Work layout:
 
-* each partition turns its rows once into a block of flat numpy arrays
-  (row, column, value triplets plus labels); the blocks are persisted;
+* each partition turns its rows once into blocks of flat numpy arrays
+  (columns and values row by row, plus labels); the blocks are persisted;
 * one pass gathers the count, sums, diagonal of ``X'X`` and ``X'y``, a second one the
   products of the heavy features with all features;
 * each iteration broadcasts the direction vector (one entry per feature, so
@@ -42,7 +42,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from adreach.models.blocks import row_blocks, summed, times, transpose_times
+from adreach.models.blocks import row_blocks, row_numbers, summed, summed_matrix, times, transpose_times
 
 TOL = 1e-6
 MAX_ITER = 1000
@@ -65,11 +65,11 @@ class RidgeFit:
 
 
 def _moments(block):
-    rows, cols, vals, y, d = block
+    sizes, cols, vals, y, d = block
     n = len(y)
     sx = np.bincount(cols, weights=vals, minlength=d)
     sxx = np.bincount(cols, weights=vals * vals, minlength=d)
-    sxy = np.bincount(cols, weights=vals * y[rows], minlength=d)
+    sxy = np.bincount(cols, weights=vals * np.repeat(y, sizes), minlength=d)
     return np.array([n, y.sum()]), sx, sxx, sxy
 
 
@@ -84,7 +84,8 @@ def _gram_product(block, p: np.ndarray) -> np.ndarray:
 
 def _heavy_products(block, heavy: np.ndarray) -> np.ndarray:
     """``X' X[:, heavy]`` of one block (uncentred), from the pairs of entries within each row."""
-    rows, cols, vals, y, d = block
+    _, cols, vals, y, d = block
+    rows = row_numbers(block)
     place = np.full(d, -1)
     place[heavy] = np.arange(len(heavy))
     chosen = np.flatnonzero(place[cols] >= 0)
@@ -138,9 +139,9 @@ def fit_ridge_cg(
         heavy = np.argsort(-diag, kind="stable")[:HEAVY]
         bh = sc.broadcast(heavy)
         try:
-            coupling = summed(blocks, np.zeros((d, len(heavy))), lambda acc, b: acc + _heavy_products(b, bh.value), lambda a, b: a + b)
+            coupling = summed_matrix(blocks, (d, len(heavy)), lambda b: _heavy_products(b, bh.value))
         finally:
-            bh.unpersist()
+            bh.destroy()
         coupling -= n * np.outer(mx, mx[heavy])
         coupling[heavy, np.arange(len(heavy))] += alpha
         inverse = np.linalg.pinv(coupling[heavy], hermitian=True)
@@ -159,7 +160,7 @@ def fit_ridge_cg(
             try:
                 raw = summed(blocks, np.zeros(d), lambda acc, b: acc + _gram_product(b, bp.value), lambda a, b: a + b)
             finally:
-                bp.unpersist()
+                bp.destroy()
             return reduced(raw - n * mx * (mx @ p) + alpha * p)
 
         w = np.zeros(d)

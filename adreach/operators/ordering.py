@@ -20,8 +20,8 @@ PART_ROWS = 50_000
 def spread(df: DataFrame) -> DataFrame:
     """``df`` dealt evenly over the cores: rows stored in a few large files would else keep only a few tasks busy."""
     rows = df.count()
-    part = min(PART_ROWS, max(1000, rows // (2 * df.sparkSession.sparkContext.defaultParallelism)))
-    return df.repartition(rows // part + 1)
+    part = min(PART_ROWS, max(1000, -(-rows // (2 * df.sparkSession.sparkContext.defaultParallelism))))
+    return df.repartition(max(1, -(-rows // part)))
 
 
 def _ranged(df: DataFrame, order: list[Column], parts: int | None) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
-from adreach.models.blocks import BLOCK_ROWS, row_blocks, times
+from adreach.models.blocks import BLOCK_ROWS, row_blocks, summed_matrix, times, transpose_times
 
 
 def test_a_large_partition_becomes_several_blocks(spark):
@@ -14,3 +14,15 @@ def test_a_large_partition_becomes_several_blocks(spark):
     got = np.concatenate([times(b, np.array([1.0, 10.0, 100.0])) for b in found])
     assert np.allclose(got, [10.0 * i if i % 2 else i + 100.0 for i in range(n)])
     assert np.allclose(np.concatenate([b[3] for b in found]), np.arange(n))
+
+
+def test_each_core_gets_one_task_and_products_add_up(spark):
+    X = np.random.default_rng(2).random((60, 7)) * (np.arange(60) % 4 > 0)[:, None]  # every fourth row is empty
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.createDataFrame([(Vectors.dense(x),) for x in X.tolist()], ["features"]).repartition(2 * cores)
+    blocks = row_blocks(df, "features", 7)
+    assert blocks.getNumPartitions() == cores
+    m = np.arange(21.0).reshape(7, 3)
+    found = summed_matrix(blocks, (7, 3), lambda b: transpose_times(b, times(b, m), 7))
+    blocks.unpersist()
+    assert np.allclose(found, X.T @ X @ m)
