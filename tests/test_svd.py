@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
@@ -48,3 +50,11 @@ def test_values_stay_right_when_the_basis_is_cut_back(spark):
     assert np.allclose(model.singular_values, np.linalg.svd(X, compute_uv=False)[:8], rtol=1e-5)
     scores = {r["id"]: r["svd"].toArray() for r in model.project(df, "id", "tfidf").collect()}
     assert all(np.allclose(scores[f"ad {i}"], X[i] @ model.basis) for i in range(200))
+
+
+def test_the_driver_keeps_no_directions_of_past_passes(spark):
+    X = np.random.default_rng(9).random((50, 20))
+    df = spark.createDataFrame([(Vectors.dense(r),) for r in X.tolist()], ["tfidf"])
+    before = set(os.listdir(spark.sparkContext._temp_dir))
+    fit_svd(df, "tfidf", 20, k=3, block=2)
+    assert set(os.listdir(spark.sparkContext._temp_dir)) <= before
