@@ -122,6 +122,12 @@ class TfidfModel:
         )
 
 
+def vector_entries(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Long form ``(id, feature, value)`` of sparse vectors; each row is taken apart where it lies."""
+    vector = F.unwrap_udt(vector_col)
+    return df.select(id_col, F.inline(F.arrays_zip(vector["indices"], vector["values"]))).toDF(id_col, "feature", "value")
+
+
 def fit_tfidf(train_counts: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> TfidfModel:
     """Fit on training term counts; only the kept vocabulary is collected."""
     return tfidf_of_stats(term_stats(train_counts), n_docs, max_features, min_df, max_df)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adreach.features.terms import char_ngrams, word_ngrams
-from adreach.features.tfidf import fit_vocabulary, idf_column, term_counts, term_stats
+from adreach.features.tfidf import fit_vocabulary, idf_column, term_counts, term_stats, vector_entries
 from adreach.functions.text import TEXT_STAT_NAMES, length_bucket, remove_stopwords, sponsor_prefix, text_stats, without_tags, word_count
 from adreach.operators.convert import FLAT_COLUMNS, normalise_api_records
 from adreach.operators.ingest import whole_first_copies
@@ -96,11 +96,9 @@ def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the assembled vector: TF-IDF block, five statistics, top-sponsor flag."""
     exp = _experiment(spark, data_dir)
     cfg = replace(ex.BASELINE, blocks=("tfidf", "stats", "flag"))
-    feats, _ = exp.assembled(cfg)
     model = exp.fit_tfidf(cfg)
-    tfidf_long = model.weights(term_counts(exp.docs(cfg.text), "row_no", "terms"), "row_no").select(
-        "row_no", F.col("index").alias("feature"), F.col("weight").alias("value")
-    )
+    feats, _ = exp.assembled(cfg, model)
+    tfidf_long = vector_entries(exp.tfidf_features(cfg, model)[0], "row_no", "tfidf").filter("value > 0")
     v = model.size
     extra_cols = list(TEXT_STAT_NAMES) + ["is_top"]
     extras = feats.select(

@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from adreach.features.terms import char_ngrams
-from adreach.features.tfidf import fit_tfidf, term_counts
+from adreach.features.tfidf import fit_tfidf, term_counts, vector_entries
 
 
 def test_vocabulary_idf_and_unit_weights_match_brute_force(spark):
@@ -42,3 +43,10 @@ def test_texts_are_cut_up_once_for_counting(spark):
     expected = {(1, " a "): 1, (1, " go"): 2, (1, "go "): 2, (1, " go "): 2, (4, " \U0001f600 "): 1}
     assert {(r["row_no"], r["term"]): r["count"] for r in counts.collect()} == expected
     assert counts._jdf.queryExecution().executedPlan().toString().count("split(") == 1
+
+
+def test_vectors_are_taken_apart_row_by_row(spark):
+    rows = [(1, Vectors.sparse(4, [0, 3], [0.6, 0.8])), (1, Vectors.sparse(4, [2], [1.0])), (2, Vectors.sparse(4, [], []))]
+    found = vector_entries(spark.createDataFrame(rows, ["row_no", "tfidf"]), "row_no", "tfidf")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 0.6), (1, 2, 1.0), (1, 3, 0.8)]
