@@ -14,6 +14,7 @@ Vectors are built on the JVM by ``CountVectorizerModel.from_vocabulary``,
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,16 +35,21 @@ BROADCAST_VOCAB_LIMIT = 200_000
 COUNTED = T.ArrayType(T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())]))
 
 
-@F.arrow_udf(COUNTED)
-def _counted(terms: pa.Array) -> pa.Array:
-    """Each row's different terms with their numbers of occurrences; no terms for null."""
+def _row_terms(terms: pa.Array) -> tuple[pa.Array, int, np.ndarray, np.ndarray]:
+    """The different terms and their number (at least 1), and each pair of row and term, as ``row * number + term``, with its occurrences."""
     sizes = terms.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     coded = terms.flatten().dictionary_encode()
     width = max(len(coded.dictionary), 1)
     pairs = np.repeat(np.arange(len(sizes)), sizes) * width + coded.indices.to_numpy(zero_copy_only=False)
-    found, counts = np.unique(pairs, return_counts=True)
-    ends = np.searchsorted(found, np.arange(len(sizes) + 1) * width).astype(np.int32)
-    entries = pa.StructArray.from_arrays([coded.dictionary.take(pa.array(found % width)), pa.array(counts)], ["term", "count"])
+    return coded.dictionary, width, *np.unique(pairs, return_counts=True)
+
+
+@F.arrow_udf(COUNTED)
+def _counted(terms: pa.Array) -> pa.Array:
+    """Each row's different terms with their numbers of occurrences; no terms for null."""
+    different, width, found, counts = _row_terms(terms)
+    ends = np.searchsorted(found, np.arange(len(terms) + 1) * width).astype(np.int32)
+    entries = pa.StructArray.from_arrays([different.take(pa.array(found % width)), pa.array(counts)], ["term", "count"])
     return pa.ListArray.from_arrays(pa.array(ends), entries)
 
 
@@ -57,6 +63,22 @@ def term_stats(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("tf"))
 
 
+def _batch_stats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        different, _, found, counts = _row_terms(batch.column(0))
+        size = len(different)
+        if size:
+            own = found % size
+            sums = np.bincount(own, counts, size).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([different, pa.array(np.bincount(own, minlength=size)), pa.array(sums)], ["term", "df", "tf"])
+
+
+def terms_stats(df: DataFrame, terms_col: str) -> DataFrame:
+    """The :func:`term_stats` of rows with term arrays, added up within each batch of rows before terms meet in a shuffle."""
+    parts = df.select(terms_col).mapInArrow(_batch_stats, "term string, df long, tf long")
+    return parts.groupBy("term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
+
+
 def kept_terms(stats: DataFrame, n_docs: int, max_features: int | None, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
     """The rows of ``stats`` that make the vocabulary, in no order."""
     kept = stats.filter((F.col("df") >= min_df) & (F.col("df") <= max_df * n_docs))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from adreach.features.context import date_features, one_hot
 from adreach.features.svd import SvdModel, fit_svd
 from adreach.features.terms import char_ngrams, word_ngrams
-from adreach.features.tfidf import TfidfModel, term_counts, term_stats, tfidf_of_stats
+from adreach.features.tfidf import TfidfModel, terms_stats, tfidf_of_stats
 from adreach.functions.text import TEXT_STAT_NAMES, length_bucket, remove_stopwords, sponsor_prefix, text_stats
 from adreach.models.linear import fit_elastic_net, fit_lasso
 from adreach.models.ridge import fit_ridge_cg
@@ -133,7 +133,7 @@ class Experiment:
         """Document and total counts of each term of the training rows."""
         if ts not in self._stats:
             train = self.docs(ts).filter(F.col("split") == TRAIN)
-            self._stats[ts] = self._keep(term_stats(term_counts(train, "row_no", "terms")))
+            self._stats[ts] = self._keep(terms_stats(train, "terms"))
         return self._stats[ts]
 
     def fit_tfidf(self, cfg: RunConfig) -> TfidfModel:

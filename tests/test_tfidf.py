@@ -6,7 +6,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from adreach.features.terms import char_ngrams
-from adreach.features.tfidf import fit_tfidf, term_counts, vector_entries
+from adreach.features.tfidf import fit_tfidf, term_counts, term_stats, terms_stats, vector_entries
 
 
 def test_vocabulary_idf_and_unit_weights_match_brute_force(spark):
@@ -50,3 +50,11 @@ def test_vectors_are_taken_apart_row_by_row(spark):
     found = vector_entries(spark.createDataFrame(rows, ["row_no", "tfidf"]), "row_no", "tfidf")
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [(1, 0, 0.6), (1, 2, 1.0), (1, 3, 0.8)]
+
+
+def test_counts_added_up_in_batches_equal_those_of_single_rows(spark):
+    docs = [["a", "b", "a"], [], None, ["b", "c"], ["a"]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(docs)], "row_no long, terms array<string>").repartition(2)
+    found = {tuple(r) for r in terms_stats(df, "terms").collect()}
+    assert found == {("a", 2, 3), ("b", 2, 2), ("c", 1, 1)}
+    assert found == {tuple(r) for r in term_stats(term_counts(df, "row_no", "terms")).collect()}
