@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
-from adreach.models.blocks import BLOCK_ROWS, row_blocks, summed_matrix, times, transpose_times
+from adreach.models.blocks import BLOCK_ROWS, row_blocks, summed_matrix, task_count, times, transpose_times
 
 
 def test_a_large_partition_becomes_several_blocks(spark):
@@ -26,3 +26,15 @@ def test_each_core_gets_one_task_and_products_add_up(spark):
     found = summed_matrix(blocks, (7, 3), lambda b: transpose_times(b, times(b, m), 7))
     blocks.unpersist()
     assert np.allclose(found, X.T @ X @ m)
+
+
+def test_tasks_fill_the_cores_and_stay_bounded():
+    assert [task_count(parts, 12) for parts in (0, 5, 16, 28, 48, 49, 168)] == [0, 5, 12, 12, 12, 24, 48]
+
+
+def test_fits_at_the_same_time_share_the_cores(spark):
+    df = spark.createDataFrame([(Vectors.dense([float(i)]),) for i in range(20)], ["features"]).repartition(4)
+    blocks = row_blocks(df, "features", 1, fits=2)
+    assert blocks.getNumPartitions() == max(1, spark.sparkContext.defaultParallelism // 2)
+    assert sum(len(b[0]) for b in blocks.collect()) == 20
+    blocks.unpersist()
